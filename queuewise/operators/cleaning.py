@@ -29,8 +29,15 @@ def drop_unlabelled(tickets: DataFrame, label: str = "queue") -> DataFrame:
 
 
 def one_per_ticket(tickets: DataFrame, key: str = "ticket_id") -> DataFrame:
-    """One row per ticket id; rows sharing an id are copies of one ticket."""
-    return tickets.dropDuplicates([key])
+    """One row per ticket id; rows sharing an id are copies of one ticket.
+
+    The rows are hash-partitioned on the id into `spark.sql.shuffle.partitions`
+    parts, and the de-duplication reuses that partitioning. Text work after it
+    (tokenising, counting terms per ticket) is CPU-heavy for its size, so the
+    partition count is fixed here rather than shrunk by adaptive coalescing.
+    """
+    n = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tickets.repartition(n, key).dropDuplicates([key])
 
 
 def labelled_tickets(tickets: DataFrame, lang: str = "en") -> DataFrame:
@@ -69,6 +76,40 @@ def mode_text(mode: str):
     raise ValueError(f"unknown feature mode: {mode!r}")
 
 
+FIELD_TOKENS = {"subject": "__tok_subject", "body": "__tok_body", "tags": "__tok_tags"}
+MODE_FIELDS = {
+    "subject": ["subject"], "body": ["body"], "subject_body": ["subject", "body"],
+    "subject_body_tags": ["subject", "body", "tags"],
+}
+
+
+def with_field_tokens(docs: DataFrame, modes, stop_words) -> DataFrame:
+    """Add the token arrays of subject, body and tags that the given feature modes need.
+
+    The parts of a mode's text are joined by spaces, so no token spans two
+    parts and the tokens of the joined text are the parts' tokens in order;
+    each field is therefore tokenised once, whatever the number of modes.
+    """
+    from queuewise.functions.text import remove_stop_words, tokenize
+
+    needed = sorted({f for m in modes for f in mode_fields(m)})
+    sources = {"subject": clean("subject"), "body": clean("body"), "tags": join_tag_columns(TAG_COLUMNS)}
+    return docs.select("ticket_id", *[remove_stop_words(tokenize(sources[f]), stop_words).alias(FIELD_TOKENS[f])
+                                      for f in needed])
+
+
+def mode_fields(mode: str) -> list[str]:
+    if mode not in MODE_FIELDS:
+        raise ValueError(f"unknown feature mode: {mode!r}")
+    return MODE_FIELDS[mode]
+
+
+def mode_tokens(mode: str):
+    """Token array of a feature mode, from the columns added by `with_field_tokens`."""
+    cols = [F.col(FIELD_TOKENS[f]) for f in mode_fields(mode)]
+    return cols[0] if len(cols) == 1 else F.concat(*cols)
+
+
 def compose_text(tickets: DataFrame, modes=FEATURE_MODES) -> DataFrame:
     """ticket_id with one text_<mode> column per feature mode."""
     return one_per_ticket(tickets).select(

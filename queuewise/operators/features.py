@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from queuewise.functions.text import STOP_WORDS, ngram_range_terms, remove_stop_words, tokenize
 from queuewise.operators.ordering import exact_rank, prefix_bucket
+from queuewise.session import materialize
 
 
 def tokens_of(text: str | Column, stop_words: Iterable[str] | None = None) -> Column:
@@ -33,16 +34,17 @@ def term_counts(docs: DataFrame, text: str | Column, ngram_range=(1, 2),
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def multi_term_counts(docs: DataFrame, feature_sets: Sequence[tuple[int, str | Column, tuple[int, int]]],
-                      stop_words: Iterable[str] = STOP_WORDS, key: str = "ticket_id") -> DataFrame:
+def multi_term_counts(docs: DataFrame, feature_sets: Sequence[tuple[int, Column, tuple[int, int]]],
+                      key: str = "ticket_id") -> DataFrame:
     """(fs_id, ticket_id, term, tf) for several feature sets in one scan and one explode.
 
-    Each feature set is (fs_id, text column, n-gram range).
+    Each feature set is (fs_id, token array column, n-gram range); the token
+    arrays are already lower-cased and free of stop words.
     """
     tagged = [
-        F.transform(ngram_range_terms(tokens_of(text, stop_words), *rng),
+        F.transform(ngram_range_terms(tokens, *rng),
                     lambda t, fs=fs_id: F.struct(F.lit(fs).alias("fs_id"), t.alias("term")))
-        for fs_id, text, rng in feature_sets
+        for fs_id, tokens, rng in feature_sets
     ]
     allterms = tagged[0] if len(tagged) == 1 else F.concat(*tagged)
     exploded = docs.select(key, F.explode(allterms).alias("__t")).select(
@@ -64,7 +66,8 @@ def top_terms_by_count(stats: DataFrame, by: Sequence[str], cap: Column) -> Data
     by term, with a bucketed exact rank.
     """
     g = list(by)
-    capped = stats.withColumn("__cap", cap)
+    # The candidates feed both the histogram and the cut, so they are computed once.
+    capped = materialize(stats.withColumn("__cap", cap), durable=False)
     hist = capped.groupBy(*g, "cf", "__cap").agg(F.count(F.lit(1)).alias("__n_cf"))
     above = Window.partitionBy(*g).orderBy(F.desc("cf")).rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("__above", F.coalesce(F.sum("__n_cf").over(above), F.lit(0)))
@@ -92,6 +95,7 @@ def build_vocabulary(stats: DataFrame, max_features: int | None = 20000, by: Seq
     vocab = top_terms_by_count(cand, by, cap)
     if not with_ids:
         return vocab
+    vocab = materialize(vocab, durable=False)
     ranked = exact_rank(vocab, list(by), prefix_bucket(F.col("term")), [F.col("term")], "__id")
     return ranked.select(*by, "term", (F.col("__id") - 1).cast("int").alias("term_id"), "df", "cf")
 
@@ -110,8 +114,8 @@ def fit_idf(vocab: DataFrame, n_docs: DataFrame | int, by: Sequence[str] = ()) -
     elif by:
         with_n = vocab.join(F.broadcast(n_docs), list(by))
     else:
-        one = F.broadcast(n_docs.select(F.lit(1).alias("__k"), "n_docs"))
-        with_n = vocab.withColumn("__k", F.lit(1)).join(one, "__k")
+        one = F.broadcast(n_docs.select(F.lit(1).alias("__one"), "n_docs"))
+        with_n = vocab.withColumn("__one", F.lit(1)).join(one, "__one")
     return with_n.select(*by, "term", idf_column("n_docs", "df").alias("idf"))
 
 

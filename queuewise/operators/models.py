@@ -44,11 +44,11 @@ def fit_complement_nb(x_train: DataFrame, vocab: DataFrame, classes: DataFrame,
     s = x_train.groupBy(*g, F.col(label).alias("queue"), "term").agg(F.sum("weight").alias("__S"))
     alpha_col = F.col(alpha) if isinstance(alpha, str) else F.lit(float(alpha))
     cls = classes.select(*g, F.explode("classes").alias("queue"), alpha_col.cast("double").alias("__alpha"))
-    keys = g or ["__k"]
+    keys = g or ["__one"]
     if not g:
-        vocab = vocab.withColumn("__k", F.lit(1))
-        cls = cls.withColumn("__k", F.lit(1))
-    dense = vocab.select(*keys, "term").join(F.broadcast(cls), keys).drop("__k")
+        vocab = vocab.withColumn("__one", F.lit(1))
+        cls = cls.withColumn("__one", F.lit(1))
+    dense = vocab.select(*keys, "term").join(F.broadcast(cls), keys).drop("__one")
     dense = dense.join(s, [*g, "queue", "term"], "left").withColumn("__S", F.coalesce("__S", F.lit(0.0)))
     per_term = Window.partitionBy(*g, "term")
     k = dense.withColumn("__K", F.col("__alpha") + F.sum("__S").over(per_term) - F.col("__S"))
@@ -77,8 +77,8 @@ def score_documents(x_score: DataFrame, weights: DataFrame, members: DataFrame,
     if g:
         with_cls = members.join(F.broadcast(classes.select(*g, "classes")), g)
     else:
-        with_cls = members.withColumn("__k", F.lit(1)).join(
-            F.broadcast(classes.select(F.lit(1).alias("__k"), "classes")), "__k").drop("__k")
+        with_cls = members.withColumn("__one", F.lit(1)).join(
+            F.broadcast(classes.select(F.lit(1).alias("__one"), "classes")), "__one").drop("__one")
     full = with_cls.join(per_doc, [*g, "ticket_id"], "left")
     dense = F.transform(
         "classes",
@@ -114,3 +114,54 @@ def top_terms(weights: DataFrame, k: int = 20, by: Sequence[str] = ()) -> DataFr
     win = Window.partitionBy(*by, "queue").orderBy(*order)
     return (pre.withColumn("rank", F.row_number().over(win)).filter(F.col("rank") <= k)
             .select(*by, "queue", F.col("rank").cast("int").alias("rank"), "term", "weight"))
+
+
+def wide_weights(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., term, w): each term's weights as an array in sorted class order (one row per term)."""
+    per_term = weights.groupBy(*by, "term").agg(F.sort_array(F.collect_list(F.struct("queue", "weight"))).alias("__w"))
+    return per_term.select(*by, "term", F.transform("__w", lambda e: e["weight"]).alias("w"))
+
+
+def _predict_from_dense(full: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Argmax (scores rounded to 9 decimals, ties to the smaller class) and softmax over `__d`."""
+    best = F.sort_array(F.transform(
+        "__d", lambda s: F.struct((-F.round(s["score"], 9)).alias("k"), s["queue"].alias("q"))))[0]["q"]
+    full = full.withColumn("__top", F.array_max(F.transform("__d", lambda s: s["score"])))
+    full = full.withColumn("__tot", F.aggregate("__d", F.lit(0.0),
+                                                lambda acc, s: acc + F.exp(s["score"] - F.col("__top"))))
+    scores = F.transform("__d", lambda s: F.struct(
+        s["queue"].alias("queue"), s["score"].alias("score"),
+        (F.exp(s["score"] - F.col("__top")) / F.col("__tot")).alias("probability")))
+    return full.select(*keep, best.alias("prediction"), scores.alias("scores"))
+
+
+def score_vectors(x_vec: DataFrame, weights: DataFrame, members: DataFrame, classes: DataFrame,
+                  by: Sequence[str] = (), broadcast_weights: bool = False) -> DataFrame:
+    """Score documents given as vectors (by..., ticket_id, terms array<struct<term, x>>).
+
+    The weight table is turned into one row per term holding every class
+    weight, so the join emits one row per (document, term) rather than one
+    per class. When that table is broadcast, the documents never leave their
+    partitions: the per-document sums run where the vectors are.
+    Returns what `score_documents` returns.
+    """
+    g = list(by)
+    wide = wide_weights(weights, g)
+    wide = F.broadcast(wide) if broadcast_weights else wide
+    rows = x_vec.select(*g, "ticket_id", F.explode("terms").alias("__t")).select(
+        *g, "ticket_id", F.col("__t.term").alias("term"), F.col("__t.x").alias("__x"))
+    contrib = rows.join(wide, [*g, "term"]).select(
+        *g, "ticket_id", F.transform("w", lambda w: w * F.col("__x")).alias("__c"))
+    per_doc = contrib.groupBy(*g, "ticket_id").agg(F.collect_list("__c").alias("__cs"))
+    summed = F.aggregate(F.slice("__cs", 2, F.greatest(F.size("__cs") - 1, F.lit(0))), F.col("__cs")[0],
+                         lambda acc, a: F.zip_with(acc, a, lambda p, q: p + q))
+    per_doc = per_doc.select(*g, "ticket_id", summed.alias("__sum"))
+    if g:
+        with_cls = members.join(F.broadcast(classes.select(*g, "classes")), g)
+    else:
+        with_cls = members.withColumn("__one", F.lit(1)).join(
+            F.broadcast(classes.select(F.lit(1).alias("__one"), "classes")), "__one").drop("__one")
+    full = with_cls.join(per_doc, [*g, "ticket_id"], "left")
+    dense = F.transform("classes", lambda c, i: F.struct(
+        c.alias("queue"), F.coalesce(F.col("__sum")[i], F.lit(0.0)).alias("score")))
+    return _predict_from_dense(full.withColumn("__d", dense), list(members.columns))

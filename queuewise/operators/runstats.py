@@ -121,5 +121,5 @@ def join_on(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "in
     """Join on `by`; with no keys, attach the (one-row) right side to every left row."""
     if by:
         return left.join(right, list(by), how)
-    return left.withColumn("__k", F.lit(1)).join(
-        F.broadcast(right.withColumn("__k", F.lit(1))), "__k", how).drop("__k")
+    return left.withColumn("__one", F.lit(1)).join(
+        F.broadcast(right.withColumn("__one", F.lit(1))), "__one", how).drop("__one")

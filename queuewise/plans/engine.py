@@ -26,14 +26,15 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
                                StructType)
 
 from queuewise.functions.text import STOP_WORDS
-from queuewise.operators.cleaning import FEATURE_MODES, mode_text
+from queuewise.operators.cleaning import FEATURE_MODES, mode_tokens, with_field_tokens
 from queuewise.operators.features import idf_column, multi_term_counts, top_terms_by_count
-from queuewise.operators.models import class_lists, fit_complement_nb, majority_baseline, score_documents
+from queuewise.operators.models import class_lists, fit_complement_nb, majority_baseline, score_vectors
 from queuewise.session import materialize
 
-# Above this many model rows (sum of vocabulary caps times classes) the weight
-# table is joined with a shuffle instead of being broadcast.
-BROADCAST_MODEL_ROWS = 400_000
+# Above this many vocabulary rows (the sum of the runs' vocabulary caps) the
+# vocabulary and the class-wide weight table are joined with a shuffle
+# instead of being broadcast.
+BROADCAST_MODEL_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -131,47 +132,71 @@ def fit_and_score(spark: SparkSession, docs: DataFrame, members: DataFrame,
         outputs.append(preds)
 
     if text_runs:
-        feature_sets = [(fs_id, mode_text(mode), (lo, hi)) for (mode, lo, hi), fs_id in fsets.items()]
-        doc_terms = materialize(multi_term_counts(docs, feature_sets, stop_words))
+        feature_sets = [(fs_id, mode_tokens(mode), (lo, hi)) for (mode, lo, hi), fs_id in fsets.items()]
+        tokens = with_field_tokens(docs, [m for (m, _, _) in fsets], stop_words)
+        # (fs_id, ticket_id, term, tf), counted right after de-duplication without a further shuffle.
+        doc_terms = materialize(multi_term_counts(tokens, feature_sets), durable=False)
         text = run_df.filter(~F.col("is_dummy"))
         sample_fs = F.broadcast(text.select("sample_id", "fs_id").distinct())
-        member_terms = (members.join(sample_fs, "sample_id")
-                        .join(doc_terms, ["fs_id", "ticket_id"]))
-        stats = (member_terms.filter("is_train").groupBy("sample_id", "fs_id", "term")
-                 .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("cf")))
+
+        # Term statistics per (sample, feature set). Each ticket is joined once with the list of
+        # samples it trains in, aggregated per (term, sample list), and only that small result is
+        # spread out per sample, so the document-term table is never copied per sample.
+        train_sets = train.groupBy("ticket_id").agg(F.sort_array(F.collect_set("sample_id")).alias("__samples"))
+        by_set = (doc_terms.join(train_sets, "ticket_id").groupBy("fs_id", "term", "__samples")
+                  .agg(F.count(F.lit(1)).alias("__df"), F.sum("tf").alias("__cf")))
+        stats = (by_set.select("fs_id", "term", "__df", "__cf", F.explode("__samples").alias("sample_id"))
+                 .join(sample_fs, ["sample_id", "fs_id"])
+                 .groupBy("sample_id", "fs_id", "term")
+                 .agg(F.sum("__df").cast("long").alias("df"), F.sum("__cf").cast("long").alias("cf")))
         n_train = train.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_docs"))
         cand = stats.filter(F.col("df") >= 2).join(
             F.broadcast(text.select("run_id", "sample_id", "fs_id", "max_features")), ["sample_id", "fs_id"])
+        cand = materialize(cand)
         vocab = top_terms_by_count(cand, ["run_id"], F.col("max_features")).drop("max_features")
         vocab = materialize(vocab.join(F.broadcast(n_train), "sample_id").select(
             "run_id", "sample_id", "fs_id", "term", "df", "cf", idf_column("n_docs", "df").alias("idf")))
+        cand.unpersist()
+
+        # Vocabulary size is bounded by the configured caps, so the vocabulary (and the
+        # class-wide weight table, one row per term) is broadcast only under that bound.
         caps = [r[4] for r in text_runs]
         vocab_bound = sum(caps) if all(c is not None for c in caps) else None
+        small_model = vocab_bound is not None and vocab_bound <= BROADCAST_MODEL_ROWS
         idf_side = vocab.select("run_id", "sample_id", "fs_id", "term", "idf")
-        if vocab_bound is not None and vocab_bound <= BROADCAST_MODEL_ROWS:
-            idf_side = F.broadcast(idf_side)
-        u = member_terms.join(idf_side, ["sample_id", "fs_id", "term"])
-        u = u.withColumn("__u", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf"))
-        per_doc = Window.partitionBy("run_id", "ticket_id")
-        x = materialize(u.select(
-            "run_id", "ticket_id", "term", "label", "is_train", "is_score",
-            (F.col("__u") / F.sqrt(F.sum(F.col("__u") * F.col("__u")).over(per_doc))).alias("weight")))
+        used_terms = vocab.select("fs_id", "term").distinct()
+        idf_side, used_terms = (F.broadcast(idf_side), F.broadcast(used_terms)) if small_model else (idf_side, used_terms)
+
+        # Per-document TF-IDF vectors of every run: terms outside every vocabulary are dropped
+        # first, then each document-term row is spread over the samples the ticket belongs to.
+        member_sets = members.groupBy("ticket_id").agg(F.collect_list(F.struct(
+            "sample_id", "label", "is_train", "is_score")).alias("__m"))
+        kept_terms = doc_terms.join(used_terms, ["fs_id", "term"], "left_semi")
+        spread = (kept_terms.join(member_sets, "ticket_id")
+                  .select("fs_id", "ticket_id", "term", "tf", F.explode("__m").alias("__m"))
+                  .select("fs_id", "ticket_id", "term", "tf", "__m.*")
+                  .join(idf_side, ["sample_id", "fs_id", "term"]))
+        u = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
+        vec = spread.groupBy("run_id", "ticket_id", "label", "is_train", "is_score").agg(
+            F.collect_list(F.struct(F.col("term"), u.alias("u"))).alias("__v"))
+        norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, e: acc + e["u"] * e["u"]))
+        x = materialize(vec.select(
+            "run_id", "ticket_id", "label", "is_train", "is_score",
+            F.transform("__v", lambda e: F.struct(e["term"].alias("term"), (e["u"] / norm).alias("x"))).alias("terms")),
+            durable=False)
+
         classes = materialize(class_lists(train, ["sample_id"]).join(
             F.broadcast(text.select("run_id", "sample_id", "alpha")), "sample_id").select("run_id", "classes", "alpha"))
-        weights = materialize(fit_complement_nb(x.filter("is_train"), vocab.select("run_id", "term"), classes,
+        x_train = x.filter("is_train").select("run_id", "label", F.explode("terms").alias("__t")).select(
+            "run_id", "label", "__t.term", F.col("__t.x").alias("weight"))
+        weights = materialize(fit_complement_nb(x_train, vocab.select("run_id", "term"), classes,
                                                 "alpha", ["run_id"]))
         score_members = score.join(F.broadcast(text.select("run_id", "sample_id")), "sample_id").select(
             "run_id", "ticket_id", "label")
-        # The weight table has at most (sum of caps) x (classes) rows; the class
-        # count is read from the small materialised class table.
-        small_weights = False
-        if vocab_bound is not None:
-            n_classes = classes.select(F.max(F.size("classes"))).first()[0] or 0
-            small_weights = vocab_bound * n_classes <= BROADCAST_MODEL_ROWS
-        scored = score_documents(x.filter("is_score"), weights, score_members, classes, ["run_id"],
-                                 broadcast_weights=small_weights)
+        scored = score_vectors(x.filter("is_score"), weights, score_members, classes, ["run_id"],
+                               broadcast_weights=small_model)
         if keep_scores:
-            scored = materialize(scored)
+            scored = materialize(scored, durable=False)
         outputs.append(scored.select("run_id", "ticket_id", "label", "prediction"))
         vocab_out = vocab.select("run_id", "term", "df", "cf", "idf")
 

@@ -53,8 +53,8 @@ class GridStudy:
         """One row per (method, seed), shaped like the runs table."""
         metrics = run_metrics(result.predictions, ["run_id"])
         meta = F.broadcast(result.runs.select("run_id", "method", F.col("sample_id").alias("seed")))
-        sizes = F.broadcast(self.totals.withColumn("__k", F.lit(1)))
-        return (meta.join(metrics, "run_id", "left").withColumn("__k", F.lit(1)).join(sizes, "__k")
+        sizes = F.broadcast(self.totals.withColumn("__one", F.lit(1)))
+        return (meta.join(metrics, "run_id", "left").withColumn("__one", F.lit(1)).join(sizes, "__one")
                 .select("method", F.col("seed").cast("int").alias("seed"), "n_train", "n_val", "n_test",
                         "accuracy", "macro_f1", "weighted_f1"))
 

@@ -27,9 +27,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage, for frames read by several branches."""
-    if checkpoint_dir(df.sparkSession):
+def materialize(df: DataFrame, durable: bool = True) -> DataFrame:
+    """Compute `df` once for frames read by several branches.
+
+    Durable results (splits, vocabularies, models) are checkpointed into the
+    shared folder, which cuts their lineage and survives lost executors. Large
+    short-lived intermediates are persisted in executor memory and disk
+    instead; if an executor is lost they are recomputed from their (short)
+    lineage.
+    """
+    if durable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
