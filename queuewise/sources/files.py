@@ -30,10 +30,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by `write_csv` back with the given schema."""
+    """Read a folder written by `write_csv` back with the given schema.
+
+    The parser hands an unquoted empty field over as the null marker and a
+    quoted one as the empty value; a NUL character as the null marker keeps
+    the two apart, so null and "" both survive the round trip.
+    """
     opts = dict(_CSV_OPTIONS)
     opts.pop("lineSep")
     opts["emptyValue"] = ""
+    opts["nullValue"] = "\u0000"
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
