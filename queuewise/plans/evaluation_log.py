@@ -180,3 +180,105 @@ def per_class_average_precision(spark: SparkSession, data_dir: str) -> DataFrame
 
 def binned_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.binned_pr_curve(spark, scored_pairs(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the same tables, registered as views under
+# their names. The tests run each statement next to its job and compare rows; it
+# is an independent, plain statement of what the job returns.
+
+_ONE_PER_PREDICTION = """p AS (
+    SELECT * FROM predictions QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY prediction_id) = 1)"""
+
+_PER_LABEL_F1 = _ONE_PER_PREDICTION + """,
+u AS (SELECT method, seed, true_queue AS c FROM p UNION SELECT method, seed, predicted_queue AS c FROM p),
+tp AS (SELECT method, seed, true_queue AS c, count(*) AS tp FROM p WHERE true_queue = predicted_queue
+       GROUP BY method, seed, true_queue),
+sup AS (SELECT method, seed, true_queue AS c, count(*) AS support FROM p GROUP BY method, seed, true_queue),
+pr AS (SELECT method, seed, predicted_queue AS c, count(*) AS predicted FROM p
+       GROUP BY method, seed, predicted_queue),
+f AS (
+    SELECT u.method, u.seed, u.c, coalesce(sup.support, 0) AS support,
+           CASE WHEN coalesce(pr.predicted, 0) + coalesce(sup.support, 0) = 0 THEN 0.0
+                ELSE 2.0 * coalesce(tp.tp, 0) / (coalesce(pr.predicted, 0) + coalesce(sup.support, 0)) END AS f1
+    FROM u
+    LEFT JOIN tp ON tp.method = u.method AND tp.seed = u.seed AND tp.c = u.c
+    LEFT JOIN sup ON sup.method = u.method AND sup.seed = u.seed AND sup.c = u.c
+    LEFT JOIN pr ON pr.method = u.method AND pr.seed = u.seed AND pr.c = u.c),
+acc AS (SELECT method, seed, count(*) AS n,
+               avg(CASE WHEN true_queue = predicted_queue THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+        FROM p GROUP BY method, seed),
+f1s AS (SELECT method, seed, avg(f1)::DOUBLE AS macro_f1,
+               (sum(f1 * support) / NULLIF(sum(support), 0))::DOUBLE AS weighted_f1
+        FROM f GROUP BY method, seed)"""
+
+RUN_ACCURACY_SQL = "WITH " + _PER_LABEL_F1 + "\nSELECT method, seed, n, accuracy FROM acc"
+
+RUN_MACRO_F1_SQL = "WITH " + _PER_LABEL_F1 + "\nSELECT method, seed, macro_f1 FROM f1s"
+
+RUN_WEIGHTED_F1_SQL = "WITH " + _PER_LABEL_F1 + "\nSELECT method, seed, weighted_f1 FROM f1s"
+
+RUN_SCORES_SQL = "WITH " + _PER_LABEL_F1 + """
+SELECT acc.method, acc.seed, acc.n AS n_test, acc.accuracy, f1s.macro_f1, f1s.weighted_f1
+FROM acc JOIN f1s ON acc.method = f1s.method AND acc.seed = f1s.seed"""
+
+CONFUSION_MATRIX_SQL = "WITH " + _ONE_PER_PREDICTION + """,
+t AS (SELECT DISTINCT method, seed, true_queue AS label FROM p),
+cells AS (SELECT a.method, a.seed, a.label, b.label AS prediction FROM t a
+          JOIN t b ON a.method = b.method AND a.seed = b.seed),
+cnt AS (SELECT method, seed, true_queue AS label, predicted_queue AS prediction, count(*) AS n FROM p
+        GROUP BY method, seed, true_queue, predicted_queue),
+g AS (SELECT cells.*, coalesce(cnt.n, 0) AS n FROM cells
+      LEFT JOIN cnt ON cnt.method = cells.method AND cnt.seed = cells.seed AND cnt.label = cells.label
+                   AND cnt.prediction = cells.prediction)
+SELECT method, seed, label, prediction, n,
+       CASE WHEN sum(n) OVER w = 0 THEN 0.0 ELSE n::DOUBLE / sum(n) OVER w END AS rate
+FROM g WINDOW w AS (PARTITION BY method, seed, label)"""
+
+TOP_CONFUSIONS_SQL = "WITH " + _ONE_PER_PREDICTION + """,
+sup AS (SELECT method, seed, true_queue AS label, count(*) AS support FROM p GROUP BY method, seed, true_queue),
+e AS (SELECT method, seed, true_queue AS label, predicted_queue AS prediction, count(*) AS n FROM p
+      WHERE true_queue <> predicted_queue GROUP BY method, seed, true_queue, predicted_queue),
+r AS (SELECT e.*, sup.support,
+             row_number() OVER (PARTITION BY e.method, e.seed ORDER BY e.n DESC, e.label, e.prediction) AS rk
+      FROM e JOIN sup ON sup.method = e.method AND sup.seed = e.seed AND sup.label = e.label)
+SELECT method, seed, rk::INTEGER AS rank, label, prediction, n, n::DOUBLE / support AS share FROM r WHERE rk <= 5"""
+
+MISCLASSIFIED_SQL = "WITH " + _ONE_PER_PREDICTION + """
+SELECT prediction_id, method, seed, ticket_id, true_queue, predicted_queue FROM p
+WHERE true_queue <> predicted_queue"""
+
+_SCORED_PAIRS = _ONE_PER_PREDICTION + """,
+s AS (SELECT * FROM queue_scores QUALIFY row_number() OVER (PARTITION BY prediction_id, queue ORDER BY queue) = 1),
+pairs AS (SELECT s.prediction_id, s.queue, CASE WHEN s.queue = p.true_queue THEN 1 ELSE 0 END AS is_positive,
+                 s.probability FROM s JOIN p ON p.prediction_id = s.prediction_id)"""
+
+ONE_VS_REST_SQL = "WITH " + _SCORED_PAIRS + "\nSELECT prediction_id, queue, is_positive::INTEGER AS is_positive, probability FROM pairs"
+
+PR_CURVE_SQL = "WITH " + _SCORED_PAIRS + """,
+per AS (SELECT probability AS threshold, count(*) AS n, sum(is_positive) AS pos FROM pairs GROUP BY probability),
+cum AS (SELECT threshold, sum(n) OVER (ORDER BY threshold DESC) AS cn, sum(pos) OVER (ORDER BY threshold DESC) AS cp,
+               sum(pos) OVER () AS total FROM per)
+SELECT threshold, cp::DOUBLE / cn AS precision, CASE WHEN total > 0 THEN cp::DOUBLE / total END AS recall FROM cum
+UNION ALL
+SELECT NULL::DOUBLE, 1.0::DOUBLE, 0.0::DOUBLE"""
+
+_AP_BY = """,
+per AS (SELECT {by} probability, count(*) AS n, sum(is_positive) AS pos FROM pairs GROUP BY {by} probability),
+cum AS (SELECT *, sum(n) OVER (PARTITION BY {part} ORDER BY probability DESC) AS cn,
+                  sum(pos) OVER (PARTITION BY {part} ORDER BY probability DESC) AS cp FROM per)"""
+
+AVERAGE_PRECISION_SQL = "WITH " + _SCORED_PAIRS + _AP_BY.format(by="", part="1") + """
+SELECT CASE WHEN sum(pos) > 0 THEN (sum(pos * cp::DOUBLE / cn) / sum(pos))::DOUBLE END AS ap,
+       sum(n)::BIGINT AS n_pairs, sum(pos)::BIGINT AS n_positive FROM cum"""
+
+PER_CLASS_AVERAGE_PRECISION_SQL = "WITH " + _SCORED_PAIRS + _AP_BY.format(by="queue,", part="queue") + """
+SELECT queue, CASE WHEN sum(pos) > 0 THEN (sum(pos * cp::DOUBLE / cn) / sum(pos))::DOUBLE END AS ap,
+       sum(pos)::BIGINT AS n_positive FROM cum GROUP BY queue"""
+
+BINNED_PR_CURVE_SQL = "WITH " + _SCORED_PAIRS + """,
+th AS (SELECT range::DOUBLE / 100.0::DOUBLE AS threshold FROM range(0, 101)),
+total AS (SELECT sum(is_positive) AS total FROM pairs),
+hits AS (SELECT th.threshold, count(pairs.probability) AS n_pairs, coalesce(sum(pairs.is_positive), 0) AS cp
+         FROM th LEFT JOIN pairs ON pairs.probability >= th.threshold GROUP BY th.threshold)
+SELECT threshold, n_pairs, CASE WHEN n_pairs > 0 THEN cp::DOUBLE / n_pairs END AS precision,
+       CASE WHEN total > 0 THEN cp::DOUBLE / total END AS recall FROM hits, total"""
