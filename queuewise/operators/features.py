@@ -34,6 +34,11 @@ def term_counts(docs: DataFrame, text: str | Column, ngram_range=(1, 2),
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def _tag_with(fs_id: int):
+    """Element function pairing a term with its feature set; one parameter, so no index is passed."""
+    return lambda t: F.struct(F.lit(fs_id).alias("fs_id"), t.alias("term"))
+
+
 def multi_term_counts(docs: DataFrame, feature_sets: Sequence[tuple[int, Column, tuple[int, int]]],
                       key: str = "ticket_id") -> DataFrame:
     """(fs_id, ticket_id, term, tf) for several feature sets in one scan and one explode.
@@ -41,11 +46,7 @@ def multi_term_counts(docs: DataFrame, feature_sets: Sequence[tuple[int, Column,
     Each feature set is (fs_id, token array column, n-gram range); the token
     arrays are already lower-cased and free of stop words.
     """
-    tagged = [
-        F.transform(ngram_range_terms(tokens, *rng),
-                    lambda t, fs=fs_id: F.struct(F.lit(fs).alias("fs_id"), t.alias("term")))
-        for fs_id, tokens, rng in feature_sets
-    ]
+    tagged = [F.transform(ngram_range_terms(tokens, *rng), _tag_with(fs_id)) for fs_id, tokens, rng in feature_sets]
     allterms = tagged[0] if len(tagged) == 1 else F.concat(*tagged)
     exploded = docs.select(key, F.explode(allterms).alias("__t")).select(
         F.col("__t.fs_id").alias("fs_id"), key, F.col("__t.term").alias("term"))
