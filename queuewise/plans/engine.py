@@ -177,15 +177,14 @@ def fit_and_score(spark: SparkSession, docs: DataFrame, members: DataFrame,
                   .select("fs_id", "ticket_id", "term", "tf", "__m.*")
                   .join(idf_side, ["sample_id", "fs_id", "term"]))
         u = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
+        # The norm comes out of the aggregation itself, so it is computed once per document and
+        # cannot be folded back into the per-term element function.
         vec = spread.groupBy("run_id", "ticket_id", "label", "is_train", "is_score").agg(
-            F.collect_list(F.struct(F.col("term"), u.alias("u"))).alias("__v"))
-        # The norm is its own column: inside the element function it would be recomputed per element.
-        norm = F.sqrt(F.aggregate("__v", F.lit(0.0), lambda acc, e: acc + e["u"] * e["u"]))
-        vec = vec.withColumn("__norm", norm)
+            F.collect_list(F.struct(F.col("term"), u.alias("u"))).alias("__v"), F.sum(u * u).alias("__ss"))
         x = materialize(vec.select(
             "run_id", "ticket_id", "label", "is_train", "is_score",
             F.transform("__v", lambda e: F.struct(e["term"].alias("term"),
-                                                  (e["u"] / F.col("__norm")).alias("x"))).alias("terms")),
+                                                  (e["u"] / F.sqrt(F.col("__ss"))).alias("x"))).alias("terms")),
             durable=False)
 
         classes = materialize(class_lists(train, ["sample_id"]).join(
