@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from queuewise.functions.text import clean, is_missing
+from queuewise.functions.text import MISSING_TOKENS, clean, is_missing
 from queuewise.operators import cleaning, profiling, sampling
 from queuewise.sources.files import write_parquet
 from queuewise.sources.tickets import (TICKET_COLUMNS, load_table, load_tickets, normalize_tickets,
@@ -23,12 +23,19 @@ def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_tickets(spark, data_dir).select(*TICKET_COLUMNS)
 
 
+def _raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket table as stored: required columns checked, values unchanged."""
+    return require_columns(spark.read.parquet(table_path(data_dir, "tickets"))).select(*TICKET_COLUMNS)
+
+
 def filter_language(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
-    return cleaning.filter_language(load_tickets(spark, data_dir), lang).select(*TICKET_COLUMNS)
+    """Tickets in one language, every column as stored."""
+    return cleaning.filter_language(_raw_tickets(spark, data_dir), lang)
 
 
 def drop_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.drop_unlabelled(load_tickets(spark, data_dir)).select(*TICKET_COLUMNS)
+    """Tickets with a label, every column as stored."""
+    return cleaning.drop_unlabelled(_raw_tickets(spark, data_dir))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +166,24 @@ def ingest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_grid_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "grid_configs")
+
+
+# Reference SQL (DuckDB dialect) over the same tables, registered as views under
+# their names, for the default language 'en'. The tests run each statement next
+# to its job and compare rows.
+
+_MISSING_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_LABELLED = "queue IS NOT NULL AND queue NOT IN (" + _MISSING_LIST + ")"
+_ONE_LABELLED_EN = ("u AS (SELECT * FROM tickets WHERE lower(language) = 'en' AND " + _LABELLED
+                    + " QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY ticket_id) = 1)")
+
+FILTER_LANGUAGE_SQL = "SELECT " + ", ".join(TICKET_COLUMNS) + " FROM tickets WHERE lower(language) = 'en'"
+
+DROP_UNLABELLED_SQL = "SELECT " + ", ".join(TICKET_COLUMNS) + " FROM tickets WHERE " + _LABELLED
+
+DATASET_PROFILE_SQL = ("WITH " + _ONE_LABELLED_EN
+                       + "\nSELECT count(*)::BIGINT AS dataset_rows, count(DISTINCT queue)::BIGINT AS classes FROM u")
+
+CLASS_DISTRIBUTION_SQL = ("WITH " + _ONE_LABELLED_EN + """
+SELECT queue, count(*)::BIGINT AS n, (row_number() OVER (ORDER BY count(*) DESC, queue))::INTEGER AS rank
+FROM u GROUP BY queue""")

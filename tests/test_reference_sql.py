@@ -1,12 +1,15 @@
 """Each evaluation-log job against its plain SQL statement, run in DuckDB over the same tables."""
 
+import datetime
 import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from queuewise.plans import evaluation_log as ev
+from queuewise.plans import tickets as tk
 
 TABLES = ["predictions", "queue_scores", "tickets", "grid_configs"]
 
@@ -23,6 +26,10 @@ CASES = {
     "average_precision": (ev.average_precision, ev.AVERAGE_PRECISION_SQL),
     "per_class_average_precision": (ev.per_class_average_precision, ev.PER_CLASS_AVERAGE_PRECISION_SQL),
     "binned_pr_curve": (ev.binned_pr_curve, ev.BINNED_PR_CURVE_SQL),
+    "filter_language": (tk.filter_language, tk.FILTER_LANGUAGE_SQL),
+    "drop_unlabelled": (tk.drop_unlabelled, tk.DROP_UNLABELLED_SQL),
+    "dataset_profile": (tk.dataset_profile, tk.DATASET_PROFILE_SQL),
+    "class_distribution": (tk.class_distribution, tk.CLASS_DISTRIBUTION_SQL),
 }
 
 
@@ -45,8 +52,14 @@ def _sql_rows(folder, sql, columns):
 def _plain(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return datetime.datetime(v.year, v.month, v.day, v.hour, v.minute, v.second, v.microsecond)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NA or v is pd.NaT:
+        return None
     if hasattr(v, "item"):
         return v.item()
     return v
