@@ -187,3 +187,16 @@ DATASET_PROFILE_SQL = ("WITH " + _ONE_LABELLED_EN
 CLASS_DISTRIBUTION_SQL = ("WITH " + _ONE_LABELLED_EN + """
 SELECT queue, count(*)::BIGINT AS n, (row_number() OVER (ORDER BY count(*) DESC, queue))::INTEGER AS rank
 FROM u GROUP BY queue""")
+
+ACCOUNT_TICKET_LOAD_SQL = """WITH
+u AS (SELECT * FROM tickets WHERE account_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY ticket_id) = 1),
+lab AS (SELECT account_id, queue, count(*) AS n FROM u WHERE """ + _LABELLED + """ GROUP BY account_id, queue),
+top AS (SELECT account_id, queue AS top_queue FROM lab
+        QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY n DESC, queue) = 1),
+tot AS (SELECT count(*) AS total FROM u)
+SELECT u.account_id, count(*)::BIGINT AS n_tickets,
+       (count(*) FILTER (WHERE """ + _LABELLED + """))::BIGINT AS n_labelled,
+       any_value(top.top_queue) AS top_queue, count(*)::DOUBLE / any_value(tot.total) AS share
+FROM u LEFT JOIN top ON top.account_id = u.account_id CROSS JOIN tot
+GROUP BY u.account_id"""

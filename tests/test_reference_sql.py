@@ -30,6 +30,7 @@ CASES = {
     "drop_unlabelled": (tk.drop_unlabelled, tk.DROP_UNLABELLED_SQL),
     "dataset_profile": (tk.dataset_profile, tk.DATASET_PROFILE_SQL),
     "class_distribution": (tk.class_distribution, tk.CLASS_DISTRIBUTION_SQL),
+    "account_ticket_load": (tk.account_ticket_load, tk.ACCOUNT_TICKET_LOAD_SQL),
 }
 
 
