@@ -1,4 +1,4 @@
-"""Each evaluation-log job against its plain SQL statement, run in DuckDB over the same tables."""
+"""Evaluation-log and ticket jobs against their plain SQL statements, run in DuckDB over the same tables."""
 
 import datetime
 import math
