@@ -200,3 +200,10 @@ SELECT u.account_id, count(*)::BIGINT AS n_tickets,
        any_value(top.top_queue) AS top_queue, count(*)::DOUBLE / any_value(tot.total) AS share
 FROM u LEFT JOIN top ON top.account_id = u.account_id CROSS JOIN tot
 GROUP BY u.account_id"""
+
+QUEUE_VOLUME_BY_WEEK_SQL = """WITH
+u AS (SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY ticket_id) = 1),
+w AS (SELECT date_trunc('week', timezone('UTC', created_at))::DATE AS week_start,
+             CASE WHEN """ + _LABELLED + """ THEN queue ELSE 'unassigned' END AS queue FROM u),
+c AS (SELECT week_start, queue, count(*) AS n FROM w GROUP BY week_start, queue)
+SELECT week_start, queue, n::BIGINT AS n, n::DOUBLE / sum(n) OVER (PARTITION BY week_start) AS share FROM c"""

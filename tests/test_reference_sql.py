@@ -31,6 +31,7 @@ CASES = {
     "dataset_profile": (tk.dataset_profile, tk.DATASET_PROFILE_SQL),
     "class_distribution": (tk.class_distribution, tk.CLASS_DISTRIBUTION_SQL),
     "account_ticket_load": (tk.account_ticket_load, tk.ACCOUNT_TICKET_LOAD_SQL),
+    "queue_volume_by_week": (tk.queue_volume_by_week, tk.QUEUE_VOLUME_BY_WEEK_SQL),
 }
 
 
@@ -57,6 +58,8 @@ def _plain(v):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return datetime.datetime(v.year, v.month, v.day, v.hour, v.minute, v.second, v.microsecond)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NA or v is pd.NaT:
