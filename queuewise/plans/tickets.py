@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from queuewise.functions.text import MISSING_TOKENS, clean, is_missing
+from queuewise.functions.text import MISSING_TOKENS, WHITESPACE_RUN, clean, is_missing
 from queuewise.operators import cleaning, profiling, sampling
 from queuewise.sources.files import write_parquet
-from queuewise.sources.tickets import (TICKET_COLUMNS, load_table, load_tickets, normalize_tickets,
+from queuewise.sources.tickets import (TAG_COLUMNS, TICKET_COLUMNS, load_table, load_tickets, normalize_tickets,
                                        require_columns, table_path)
 from queuewise.session import new_output_dir
 
@@ -207,3 +207,16 @@ w AS (SELECT date_trunc('week', timezone('UTC', created_at))::DATE AS week_start
              CASE WHEN """ + _LABELLED + """ THEN queue ELSE 'unassigned' END AS queue FROM u),
 c AS (SELECT week_start, queue, count(*) AS n FROM w GROUP BY week_start, queue)
 SELECT week_start, queue, n::BIGINT AS n, n::DOUBLE / sum(n) OVER (PARTITION BY week_start) AS share FROM c"""
+
+
+_CLEAN_TAG = ("CASE WHEN tag IS NULL OR tag IN (" + _MISSING_LIST + ") THEN '' "
+              "ELSE trim(regexp_replace(tag, '" + WHITESPACE_RUN + "', ' ', 'g'), ' ') END")
+
+TAG_FREQUENCY_SQL = """WITH
+u AS (SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY ticket_id) = 1),
+raw AS (SELECT ticket_id, CASE WHEN """ + _LABELLED + """ THEN queue END AS label,
+               unnest([""" + ", ".join(TAG_COLUMNS) + """]) AS tag FROM u),
+uses AS (SELECT ticket_id, label, """ + _CLEAN_TAG + """ AS tag FROM raw)
+SELECT tag, count(DISTINCT ticket_id)::BIGINT AS n_tickets, count(*)::BIGINT AS n_uses,
+       count(DISTINCT label)::BIGINT AS n_queues
+FROM uses WHERE tag <> '' GROUP BY tag"""

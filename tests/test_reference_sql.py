@@ -32,6 +32,7 @@ CASES = {
     "class_distribution": (tk.class_distribution, tk.CLASS_DISTRIBUTION_SQL),
     "account_ticket_load": (tk.account_ticket_load, tk.ACCOUNT_TICKET_LOAD_SQL),
     "queue_volume_by_week": (tk.queue_volume_by_week, tk.QUEUE_VOLUME_BY_WEEK_SQL),
+    "tag_frequency": (tk.tag_frequency, tk.TAG_FREQUENCY_SQL),
 }
 
 
