@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuewise.session import materialize
+from queuewise.session import materialize, new_output_dir
 
 ROWS_AT_ONCE = 1000
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -74,3 +74,10 @@ def bounded_sample(rows: DataFrame, stratum: str, key: str, limit: int) -> DataF
 def stored(df: DataFrame) -> DataFrame:
     """`df` written to the shared checkpoint folder: read by several steps, computed once."""
     return materialize(df)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` as a Parquet table in the shared checkpoint folder: smaller than a checkpoint, and columns can be pruned."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
