@@ -193,6 +193,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spans = repeated_spans(texts, window, group_places=group_places)
     by_key = spans.groupBy("key").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))
 
+    others = list(carried)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             counts, removed, kept = [], [], []
@@ -211,8 +213,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 kept.append(text if keep_layout and not gone else b" ".join(words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string()), *[batch.column(c) for c in carried]],
-                ["doc_id", "n_words", "n_removed", "text", *carried])
+                 pa.array(kept, pa.binary()).cast(pa.string()), *[batch.column(c) for c in others]],
+                ["doc_id", "n_words", "n_removed", "text", *others])
 
     joined = texts.join(by_key, "key", "left")
     kinds = {f.name: f.dataType.simpleString() for f in joined.schema}
