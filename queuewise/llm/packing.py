@@ -34,9 +34,9 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_WORDS = 300_000
-MOST_BRANCHES = 5_000
+MOST_BRANCHES = 3_000
 MOST_FILLINGS = 4
-MOST_STEPS = 3_000  # in the search for one sequence's fillings
+MOST_STEPS = 300  # in the search for one sequence's fillings
 # How byte-level BPE with this vocabulary splits text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # White space and the word after it: merges never reach beyond. U+001C to U+001F are white space to Python only.

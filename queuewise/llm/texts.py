@@ -81,3 +81,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, limit: int,
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, text as bytes, label) of at most about `limit` documents of each label, 0 or 1.
+
+    `learn_from` says of which ids labels may be used. Ids with contradicting labels are left out.
+    """
+    known = labels.where(learn_from & F.col(label).isin(0, 1)).groupBy(F.col(id_column).alias("__id")).agg(
+        F.min(label).cast("int").alias("label"), F.max(label).cast("int").alias("__most"))
+    chosen = bounded_sample(known.where("label = __most"), "label", "__id", limit).select("__id", "label")
+    texts = as_bytes(docs, id_column, text_column)
+    return texts.join(chosen, texts["doc_id"] == chosen["__id"]).select("doc_id", "text", "label")
