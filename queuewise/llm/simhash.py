@@ -31,7 +31,7 @@ from queuewise.llm.texts import as_bytes, read_table, slices, stored
 SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
-LEAF_SIZE = 10_000
+LEAF_SIZE = 100_000
 MOST_LEAVES = 20_000  # so that the top of the index always fits every task; beyond it leaves grow
 FANOUT = 16
 QUERIES_AT_ONCE = 2048
