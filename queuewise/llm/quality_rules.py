@@ -114,13 +114,14 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = measured.withColumn("base_failed", failed)
+    # One row for each language, which the driver has as models already: small enough for every task.
     middle = judged.where(~failed).groupBy("lang").agg(F.percentile_approx("fluency", 0.5, 10000).alias("median"))
-    spread = (judged.where(~failed).join(middle, "lang").groupBy("lang", "median")
+    spread = (judged.where(~failed).join(F.broadcast(middle), "lang").groupBy("lang", "median")
               .agg(F.percentile_approx(F.abs(F.col("fluency") - F.col("median")), 0.5, 10000).alias("deviation")))
     reach = BAND * F.greatest(F.col("deviation"), F.lit(LEAST_DEVIATION))
     bands = spread.select("lang", (F.col("median") - reach).alias("lowest"), (F.col("median") + reach).alias("highest"))
     fluent = F.col("fluency").between(F.col("lowest"), F.col("highest"))
-    return judged.join(bands, "lang", "left").select(
+    return judged.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(fluent, F.lit(False))).alias("kept"),
         F.pow(F.lit(10.0), -F.col("fluency")).alias("perplexity"))
