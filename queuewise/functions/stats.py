@@ -1,124 +1,55 @@
-"""Student-t helpers and report number formatting.
+"""Student-t helpers and report number formatting, as built-in column expressions.
 
-Spark SQL has no beta, gamma or t distribution function. The two vectorised
-pandas UDFs below are applied only to already aggregated rows (one per study
-and method), never to ticket-sized data.
-
-The two-tailed probability is the regularised incomplete beta function
-I_x(v/2, 1/2) at x = v / (v + t^2), evaluated with a continued fraction
-(modified Lentz method); the 0.975 quantile is found by bisection on it.
+For whole degrees of freedom v, the share of Student's t within [-t, t] is a finite sum of powers of cos(a), where
+tan(a) = t / sqrt(v). The 0.975 quantile is the t whose share is 0.95, found by halving an interval for the angle a.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-
-
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
-
-
-def t_two_tailed_p(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student's t with `dof` degrees of freedom."""
-    if math.isinf(t):
-        return 0.0
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-def t_quantile(prob: float, dof: float) -> float:
-    """Quantile of Student's t for prob in (0.5, 1), by bisection."""
-    target = 2.0 * (1.0 - prob)
-    lo, hi = 0.0, 1.0
-    while t_two_tailed_p(hi, dof) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if mid in (lo, hi):
-            break
-        if t_two_tailed_p(mid, dof) > target:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
-
-
-@pandas_udf(DoubleType())
-def _t975_udf(dof: pd.Series) -> pd.Series:
-    cache: dict[float, float] = {}
-    out = []
-    for v in dof:
-        if v is None or pd.isna(v) or v < 1:
-            out.append(None)
-        else:
-            if v not in cache:
-                cache[v] = t_quantile(0.975, float(v))
-            out.append(cache[v])
-    return pd.Series(out, dtype="float64")
-
-
-@pandas_udf(DoubleType())
-def _t_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
-    out = []
-    for tv, v in zip(t, dof):
-        if tv is None or v is None or pd.isna(tv) or pd.isna(v) or v < 1:
-            out.append(None)
-        else:
-            out.append(t_two_tailed_p(float(tv), float(v)))
-    return pd.Series(out, dtype="float64")
+
+HALVINGS = 60
+
+
+def _share_within(angle: Column, dof: Column) -> Column:
+    """P(|T| <= sqrt(dof) tan(angle)) for dof = 1, 2, ..."""
+    odd = dof % 2
+    step = F.pow(F.cos(angle), F.lit(2.0))
+
+    def add_term(state: Column, k: Column) -> Column:
+        term = state["term"] * step * (2 * k - 1 + odd) / (2 * k + odd)
+        return F.struct((state["total"] + term).alias("total"), term.alias("term"))
+
+    terms = F.filter(F.sequence(F.lit(0), F.greatest((dof - 2 - odd) / 2, F.lit(0)).cast("int")), lambda k: k > 0)
+    start = F.struct(F.lit(1.0).alias("total"), F.lit(1.0).alias("term"))
+    total = F.aggregate(terms, start, add_term, lambda state: state["total"])
+    odd_share = 2 / math.pi * (angle + F.when(dof > 1, F.sin(angle) * F.cos(angle) * total).otherwise(0.0))
+    return F.when(odd == 1, odd_share).otherwise(F.sin(angle) * total)
 
 
 def t975(dof: Column) -> Column:
     """0.975 quantile of Student's t; null for dof < 1."""
-    return _t975_udf(dof.cast("double"))
+    dof = dof.cast("int")
+
+    def halve(state: Column, _: Column) -> Column:
+        middle = (state["low"] + state["high"]) / 2
+        below = _share_within(middle, dof) < 0.95
+        return F.struct(F.when(below, middle).otherwise(state["low"]).alias("low"),
+                        F.when(below, state["high"]).otherwise(middle).alias("high"))
+
+    start = F.struct(F.lit(0.0).alias("low"), F.lit(math.pi / 2).alias("high"))
+    angle = F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), start, halve, lambda state: state["low"])
+    return F.when(dof >= 1, F.sqrt(dof.cast("double")) * F.tan(angle))
 
 
 def t_test_p(t: Column, dof: Column) -> Column:
-    """Two-sided p-value of a t statistic."""
-    return _t_p_udf(t.cast("double"), dof.cast("double"))
+    """Two-sided p-value of a t statistic; null for dof < 1."""
+    dof = dof.cast("int")
+    angle = F.atan2(F.abs(t.cast("double")), F.sqrt(dof.cast("double")))
+    return F.when(dof >= 1, F.greatest(1 - _share_within(angle, dof), F.lit(0.0)))
 
 
 def fixed3(x: Column) -> Column:

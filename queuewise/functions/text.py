@@ -75,8 +75,7 @@ def remove_stop_words(tokens: str | Column, stop_words: Iterable[str] = STOP_WOR
     words = sorted(set(stop_words))
     if not words:
         return as_col(tokens)
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(as_col(tokens), lambda t: ~F.array_contains(stop, t))
+    return F.filter(as_col(tokens), lambda t: ~t.isin(words))
 
 
 def ngrams(tokens: str | Column, n: int) -> Column:

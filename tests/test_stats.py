@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from queuewise.functions.stats import fixed3, t_quantile, t_two_tailed_p
+from queuewise.functions.stats import fixed3, t975, t_test_p
 from queuewise.operators import runstats
 from queuewise.plans.study import summarize
 
@@ -9,10 +9,14 @@ SUBJECT_ONLY = [0.2922282721892463, 0.3060002422947949, 0.31165505178484, 0.3029
 DUMMY = 0.0449715370018975
 
 
-def test_t_quantiles():
-    for dof, q in [(1, 12.706204736175), (2, 4.302652729749), (3, 3.182446305284), (4, 2.776445105198)]:
-        assert t_quantile(0.975, dof) == pytest.approx(q, rel=1e-11)
-    assert t_two_tailed_p(31.473467, 4) == pytest.approx(6.0737e-06, rel=1e-3)
+def test_t_distribution(spark):
+    known = {1: 12.706204736175, 2: 4.302652729749, 3: 3.182446305284, 4: 2.776445105198, 9: 2.262157162799,
+             30: 2.042272456301}
+    dof = spark.createDataFrame([(v,) for v in [0, *known]], "v int")
+    rows = dof.select("v", t975(F.col("v")).alias("q")).withColumn("p", t_test_p(F.col("q"), F.col("v"))).collect()
+    assert rows[0]["q"] is None and rows[0]["p"] is None
+    for r in rows[1:]:
+        assert r["q"] == pytest.approx(known[r["v"]], rel=1e-11) and r["p"] == pytest.approx(0.05, rel=1e-11)
 
 
 def test_three_decimals_round_from_binary_value(spark):
