@@ -76,11 +76,17 @@ def _tickets_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_examples_table(spark: SparkSession, data_dir: str, method: str = REFERENCE_METHOD, seed: int = 42,
                          limit: int = 20) -> DataFrame:
     """The first `limit` errors of one run by prediction_id, with a 450-character text preview."""
-    errs = misclassified(spark, data_dir).filter((F.col("method") == method) & (F.col("seed") == seed))
-    t = _tickets_once(spark, data_dir).select("ticket_id", "subject", "body", "language", "priority")
-    first = errs.join(t, "ticket_id").orderBy("prediction_id").limit(limit)
+    run = (F.col("method") == method) & (F.col("seed") == seed) & (F.col("true_queue") != F.col("predicted_queue"))
+    errs = load_table(spark, data_dir, "predictions").filter(run).dropDuplicates(["prediction_id"])
+    raw = load_table(spark, data_dir, "tickets")
+    known = raw.select("ticket_id").distinct()
+    first = errs.join(known, "ticket_id", "left_semi").orderBy("prediction_id").limit(limit)
+    # At most `limit` rows, so that only their tickets' texts are read on.
+    wanted = F.broadcast(first.select("ticket_id").distinct())
+    shown = cleaning.one_per_ticket(raw.join(wanted, "ticket_id", "left_semi")).select(
+        "ticket_id", "subject", "body", "language", "priority")
     rank = F.row_number().over(Window.orderBy("prediction_id"))
-    return first.select(rank.cast("int").alias("rank"), "subject", "true_queue", "predicted_queue", "language",
+    return first.join(shown, "ticket_id").select(rank.cast("int").alias("rank"), "subject", "true_queue", "predicted_queue", "language",
                         "priority", cleaning.preview().alias("text_preview"))
 
 

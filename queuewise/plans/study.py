@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from queuewise.operators import cleaning, curves, metrics, profiling, runstats
 from queuewise.operators.models import explode_scores
@@ -15,7 +14,7 @@ from queuewise.plans.engine import RoutingConfig, configs_from_table
 from queuewise.plans.experiments import (RUN_COLUMNS, RUNS_SCHEMA, GridStudy, default_subject_body,
                                          learning_curve_runs)
 from queuewise.session import materialize, new_output_dir
-from queuewise.sources.files import write_csv, write_json, write_parquet
+from queuewise.sources.files import has_rows_written, write_csv, write_json, write_parquet
 from queuewise.sources.tickets import load_table, load_tickets, require_columns
 
 DUMMY = runstats.DUMMY
@@ -43,23 +42,19 @@ def experiment_grid(spark: SparkSession, data_dir: str, lang: str = "en") -> Dat
 def resume_grid(spark: SparkSession, tickets: DataFrame, configs: Sequence[RoutingConfig], runs_path: str,
                 seeds: Sequence[int] = SEEDS, lang: str = "en") -> DataFrame:
     """Complete a runs table: keep finished (method, seed) rows, compute and append only the missing ones."""
-    try:
+    done = []
+    if has_rows_written(spark, runs_path):
         done = spark.read.schema(RUNS_SCHEMA).parquet(runs_path).select("method", "seed").distinct().collect()
-    except AnalysisException:
-        done = []
     finished = {(r["method"], int(r["seed"])) for r in done}
     todo = [(c, s) for s in seeds for c in configs if (c.name, int(s)) not in finished]
     if todo:
         study = GridStudy(spark, tickets, lang, seeds)
-        # One plan per missing seed group; runs already written are never recomputed.
+        # Each seed is written as it finishes, so a stop loses the runs of one seed at the most.
         by_seed: dict[int, list[RoutingConfig]] = {}
         for c, s in todo:
             by_seed.setdefault(int(s), []).append(c)
-        frames = [study.runs_table(study.fit(cfgs, [s])) for s, cfgs in by_seed.items()]
-        missing = frames[0]
-        for f in frames[1:]:
-            missing = missing.unionByName(f)
-        write_parquet(missing.select(*RUN_COLUMNS), runs_path, mode="append")
+        for s, cfgs in by_seed.items():
+            write_parquet(study.runs_table(study.fit(cfgs, [s])).select(*RUN_COLUMNS), runs_path, mode="append")
     return spark.read.schema(RUNS_SCHEMA).parquet(runs_path)
 
 

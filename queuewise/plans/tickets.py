@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from queuewise.functions.text import MISSING_TOKENS, WHITESPACE_RUN, clean, is_missing
 from queuewise.operators import cleaning, profiling, sampling
-from queuewise.sources.files import write_parquet
+from queuewise.sources.files import has_rows_written, write_parquet
 from queuewise.sources.tickets import (TAG_COLUMNS, TICKET_COLUMNS, load_table, load_tickets, normalize_tickets,
                                        require_columns, table_path)
 from queuewise.session import new_output_dir
@@ -122,10 +121,9 @@ def split_leakage_report(spark: SparkSession, data_dir: str, lang: str = "en") -
 def _existing_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     found = None
     for p in paths:
-        try:
-            ids = spark.read.parquet(p).select("ticket_id")
-        except AnalysisException:
+        if not has_rows_written(spark, p):
             continue
+        ids = spark.read.parquet(p).select("ticket_id")
         found = ids if found is None else found.unionByName(ids)
     return found
 
@@ -136,7 +134,7 @@ def quarantine_reason() -> F.Column:
     return F.when(is_missing("queue"), F.lit("no_label")).when(no_text, F.lit("no_text"))
 
 
-def ingest(spark: SparkSession, tickets: DataFrame, clean_path: str, quarantine_path: str) -> tuple[int, int]:
+def ingest(spark: SparkSession, tickets: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Append new tickets to the clean table or the quarantine table (with a reason).
 
     Rows sharing a ticket_id are copies: one is kept. Tickets already present in
@@ -153,7 +151,6 @@ def ingest(spark: SparkSession, tickets: DataFrame, clean_path: str, quarantine_
     write_parquet(good, clean_path, mode="append")
     write_parquet(bad, quarantine_path, mode="append")
     batch.unpersist()
-    return 0, 0
 
 
 def ingest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +161,6 @@ def ingest_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
-def load_grid_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "grid_configs")
-
-
 # Reference SQL (DuckDB dialect) over the same tables, registered as views under
 # their names, for the default language 'en'. The tests run each statement next
 # to its job and compare rows.

@@ -50,3 +50,10 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def has_rows_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to `path` before. A damaged table still counts, so that reading it fails loudly."""
+    parts = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-*")
+    found = parts.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(parts)
+    return found is not None and len(found) > 0

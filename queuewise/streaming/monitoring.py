@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuewise.session import new_output_dir
-from queuewise.sources.tickets import table_path
-from queuewise.streaming.common import table_stream, PREDICTION_SCHEMA, file_stream, latest_per_key, run_until_caught_up
+from queuewise.streaming.common import PREDICTION_SCHEMA, latest_per_key, run_until_caught_up, table_stream
 
 LATENESS = "3 hours"
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from queuewise.functions.text import is_missing
 from queuewise.session import new_output_dir
-from queuewise.sources.tickets import table_path
-from queuewise.streaming.common import table_stream, TICKET_SCHEMA, file_stream, latest_per_key, run_until_caught_up
+from queuewise.streaming.common import TICKET_SCHEMA, latest_per_key, run_until_caught_up, table_stream
 
 LATENESS = "31 days"
 
