@@ -132,25 +132,31 @@ def link_fingerprints(codes: DataFrame, radius: int = RADIUS, leaf_size: int = L
         rank = F.col("rank")
     unsigned = F.col("rank").bitwiseXOR(F.lit(-(1 << 63)))
     dealt = stored(codes.select("code", unsigned.alias("rank")).repartitionByRange(leaves, "rank")
-                   .select("code", F.spark_partition_id().alias("leaf")))
-    top = dealt.groupBy("leaf").agg(F.expr("bit_and(code)").alias("every"), F.expr("bit_or(code)").alias("some")).toPandas()
+                   .select("code", F.spark_partition_id().alias("part")))
+    top = dealt.groupBy("part").agg(F.expr("bit_and(code)").alias("every"), F.expr("bit_or(code)").alias("some"),
+                                    F.count("*").alias("size")).toPandas()
     if top.empty:
         return dealt.select(F.col("code").alias("a"), F.col("code").alias("b"))
-    top = top.sort_values("leaf")
-    every, some = (top[c].to_numpy(np.int64).view(np.uint64) for c in ("every", "some"))
+    # Neighbouring parts make a leaf together, so that leaves have their size however finely Spark deals out the rows.
+    top = top.sort_values("part")
+    before = (top["size"].cumsum() - top["size"]) // -(-number // leaves)
+    starts = np.flatnonzero(before.diff().fillna(1))
+    leaf_of = np.zeros(int(top["part"].max()) + 1, np.int32)
+    leaf_of[top["part"]] = np.searchsorted(starts, np.arange(len(top)), "right") - 1
+    every = np.bitwise_and.reduceat(top["every"].to_numpy(np.int64).view(np.uint64), starts)
+    some = np.bitwise_or.reduceat(top["some"].to_numpy(np.int64).view(np.uint64), starts)
     mask = ~(every ^ some)
-    names = top["leaf"].to_numpy(np.int32)
     upper = GrayIndex(every & mask, mask)
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code = batch.column("code").to_numpy(zero_copy_only=False)
-            home = batch.column("leaf").to_numpy(zero_copy_only=False)
+            home = leaf_of[batch.column("part").to_numpy(zero_copy_only=False)]
             for query, node in upper.search(code.view(np.uint64), radius):
-                later = names[node] >= home[query]  # of two leaves, the later one compares
+                later = node >= home[query]  # of two leaves, the later one compares
                 query, node = query[later], node[later]
-                yield pa.RecordBatch.from_arrays([pa.array(code[query]), pa.array(names[node]),
-                                                  pa.array(names[node] == home[query])], ["code", "leaf", "member"])
+                yield pa.RecordBatch.from_arrays([pa.array(code[query]), pa.array(node.astype(np.int32)),
+                                                  pa.array(node == home[query])], ["code", "leaf", "member"])
 
     def compared(part: pd.DataFrame) -> pd.DataFrame:
         codes = part["code"].to_numpy(np.int64).view(np.uint64)
