@@ -206,8 +206,9 @@ def fit_and_score(spark: SparkSession, docs: DataFrame, members: DataFrame,
     return FitResult(run_df, predictions, scored, vocab_out, weights, majority, classes)
 
 
-def members_from_split(split: DataFrame, sample_col: str = "seed") -> DataFrame:
-    """Members of a seed split: training rows and test rows; validation rows are left out."""
-    return split.filter(F.col("split") != "val").select(
+def members_from_split(split: DataFrame, sample_col: str = "seed", scored: Sequence[str] = ("test",)) -> DataFrame:
+    """Members of a seed split: training rows and the rows of the `scored` sides; others are left out."""
+    side = F.col("split")
+    return split.filter(side.isin("train", *scored)).select(
         F.col(sample_col).cast("int").alias("sample_id"), "ticket_id", F.col("queue").alias("label"),
-        (F.col("split") == "train").alias("is_train"), (F.col("split") == "test").alias("is_score"))
+        (side == "train").alias("is_train"), side.isin(*scored).alias("is_score"))

@@ -43,10 +43,10 @@ class GridStudy:
         self.totals = split_totals(self.labelled)
 
     def fit(self, configs: Sequence[RoutingConfig], seeds: Sequence[int] | None = None,
-            keep_scores: bool = False) -> FitResult:
+            keep_scores: bool = False, scored: Sequence[str] = ("test",)) -> FitResult:
         seeds = self.seeds if seeds is None else [int(s) for s in seeds]
         runs = [(i * len(configs) + j, seed, cfg) for i, seed in enumerate(seeds) for j, cfg in enumerate(configs)]
-        members = members_from_split(self.split.filter(F.col("seed").isin(seeds)))
+        members = members_from_split(self.split.filter(F.col("seed").isin(seeds)), scored=scored)
         return fit_and_score(self.spark, self.labelled, members, runs, keep_scores=keep_scores)
 
     def runs_table(self, result: FitResult) -> DataFrame:
@@ -58,6 +58,19 @@ class GridStudy:
                 .select("method", F.col("seed").cast("int").alias("seed"), "n_train", "n_val", "n_test",
                         "accuracy", "macro_f1", "weighted_f1"))
 
+    def side_scores(self, result: FitResult, sides: Sequence[str] = ("val", "test")) -> DataFrame:
+        """One row per (method, seed, split): the scores on each side that `result` predicted."""
+        runs = result.runs.select("run_id", "method", F.col("sample_id").alias("seed"))
+        members = self.split.filter(F.col("split").isin(*sides)).select("seed", "ticket_id", "split")
+        routed = result.predictions.join(F.broadcast(runs), "run_id").join(members, ["seed", "ticket_id"])
+        scores = run_metrics(routed, ["method", "seed", "split"])
+        sizes = self.totals.select(F.explode(F.array(*[
+            F.struct(F.lit(s).alias("split"), F.col(f"n_{s}").alias("n_rows")) for s in sides])).alias("side"))
+        # A side may be empty; its row then has no scores.
+        return (runs.join(F.broadcast(sizes.select("side.*"))).join(scores, ["method", "seed", "split"], "left")
+                .select("method", F.col("seed").cast("int").alias("seed"), "split", "n_rows", "accuracy", "macro_f1",
+                        "weighted_f1"))
+
 
 def experiment_grid_runs(spark: SparkSession, tickets: DataFrame, configs: Sequence[RoutingConfig],
                          seeds: Sequence[int] = SEEDS, lang: str = "en") -> DataFrame:

@@ -66,6 +66,13 @@ def evaluate_single_run(spark: SparkSession, data_dir: str, method: str = "Subje
     return study.runs_table(study.fit(cfg))
 
 
+def validation_scores(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
+    """Every run of the grid, fitted once and scored on its validation and its test side."""
+    tickets, _, configs = _inputs(spark, data_dir)
+    study = GridStudy(spark, tickets, lang)
+    return study.side_scores(study.fit(configs, scored=("val", "test")))
+
+
 def learning_curve(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
     tickets, _, configs = _inputs(spark, data_dir)
     curve = learning_curve_runs(spark, tickets, default_subject_body(configs), lang=lang)

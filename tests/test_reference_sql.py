@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from queuewise.plans import evaluation_log as ev
+from queuewise.plans import router_quality as rq
 from queuewise.plans import tickets as tk
 
-TABLES = ["predictions", "queue_scores", "tickets", "grid_configs"]
+TABLES = ["predictions", "queue_scores", "queue_moves", "tickets", "grid_configs"]
 
 CASES = {
     "run_accuracy": (ev.run_accuracy, ev.RUN_ACCURACY_SQL),
@@ -26,6 +27,9 @@ CASES = {
     "average_precision": (ev.average_precision, ev.AVERAGE_PRECISION_SQL),
     "per_class_average_precision": (ev.per_class_average_precision, ev.PER_CLASS_AVERAGE_PRECISION_SQL),
     "binned_pr_curve": (ev.binned_pr_curve, ev.BINNED_PR_CURVE_SQL),
+    "probability_calibration": (rq.probability_calibration, rq.PROBABILITY_CALIBRATION_SQL),
+    "per_queue_f1_intervals": (rq.per_queue_f1_intervals, rq.PER_QUEUE_F1_INTERVALS_SQL),
+    "rerouted_errors": (rq.rerouted_errors, rq.REROUTED_ERRORS_SQL),
     "filter_language": (tk.filter_language, tk.FILTER_LANGUAGE_SQL),
     "drop_unlabelled": (tk.drop_unlabelled, tk.DROP_UNLABELLED_SQL),
     "dataset_profile": (tk.dataset_profile, tk.DATASET_PROFILE_SQL),
