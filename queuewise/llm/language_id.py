@@ -10,7 +10,6 @@ a null language teach nothing. Repeated rows get equal results.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ from queuewise.llm.texts import as_bytes, bounded_sample, bucket_of, index_words
 UNDETERMINED = "und"
 SAMPLE = 2000  # documents of each language that models are learned from, about
 REJECTED_SHARE = 0.01  # of right predictions on calibration documents
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _entropies(texts: list[bytes], scorer: WordScorer) -> np.ndarray:
@@ -81,7 +79,7 @@ def identify_language(docs: DataFrame, learn_from: Column, id_column: str = "doc
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             sure = _confidence(_entropies(texts, scorer.value), sharpness)
-            lettered = np.array([bool(_LETTER.search(t.decode())) for t in texts], bool)
+            lettered = np.array([any(map(str.isalpha, t.decode())) for t in texts], bool)
             best = [names[k] if x else UNDETERMINED for k, x in zip(sure.argmax(axis=1), lettered, strict=True)]
             score = np.where(lettered, sure.max(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(best, pa.string()), pa.array(score),

@@ -83,7 +83,7 @@ def test_language_of_held_out_texts(spark, odd_docs):
     rng = random.Random(2)
     sounds = {"aa": ["ta", "re", "on"], "bb": ["zu", "ik", "wo"]}
     rows = [(k, made_up_text(rng, sounds[lang], 30), lang) for k, lang in enumerate(["aa", "bb"] * 60)]
-    docs = spark.createDataFrame([*rows, (999, "12 34", "aa"), (1000, None, "bb")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (999, "12 ½ 34", "aa"), (1000, None, "bb")], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in identify_language(docs, bucket_of("doc_id", 4) != 2).collect()}
     assert all(found[k].lang_pred == lang for k, _, lang in rows)
     assert found[999].lang_pred == found[1000].lang_pred == "und" and found[1000].score == 0
