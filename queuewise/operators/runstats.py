@@ -88,12 +88,6 @@ def paired_test(values: DataFrame, by: Sequence[str], value: str, method: str =
     return agg.select(*by, method, "n", "mean_delta", "t", p.alias("p_value"))
 
 
-def paired_test_against(values: DataFrame, by: Sequence[str], value: str, reference: str,
-                        method: str = "method", pair: str = "seed") -> DataFrame:
-    """The paired test of every other method against `reference`."""
-    return paired_test(values, by, value, method, reference, pair)
-
-
 def box_statistics(values: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """(by..., whisker_low, q1, median, q3, whisker_high, n_outliers) with linearly interpolated quartiles.
 

@@ -72,20 +72,6 @@ class GridStudy:
                         "weighted_f1"))
 
 
-def experiment_grid_runs(spark: SparkSession, tickets: DataFrame, configs: Sequence[RoutingConfig],
-                         seeds: Sequence[int] = SEEDS, lang: str = "en") -> DataFrame:
-    """Every configuration under every seed: split, fit on train, score on test."""
-    study = GridStudy(spark, tickets, lang, seeds)
-    return study.runs_table(study.fit(configs))
-
-
-def evaluate_run(spark: SparkSession, tickets: DataFrame, config: RoutingConfig = SUBJECT_BODY,
-                 seed: int = 42, lang: str = "en") -> DataFrame:
-    """One configuration under one seed, exactly as the grid computes it."""
-    study = GridStudy(spark, tickets, lang, [seed])
-    return study.runs_table(study.fit([config]))
-
-
 def learning_curve_runs(spark: SparkSession, tickets: DataFrame, config: RoutingConfig = SUBJECT_BODY,
                         seeds: Sequence[int] = (42, 43, 44), fractions: Sequence[float] = FRACTIONS,
                         lang: str = "en") -> DataFrame:

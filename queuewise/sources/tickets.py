@@ -14,7 +14,6 @@ TICKET_COLUMNS = [
     "ticket_id", "created_at", "account_id", "subject", "body", "queue", "priority", "language", *TAG_COLUMNS,
 ]
 TEXT_COLUMNS = ["subject", "body", "queue", "priority", "language", *TAG_COLUMNS]
-TICKET_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in TICKET_COLUMNS])
 
 
 class MissingColumnsError(ValueError):

@@ -23,7 +23,10 @@ def hourly_volume(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def stream_queue_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly counts over the ticket stream; every update is appended with its batch id."""
+    """Run the hourly counts over the ticket stream and write the table of hours that it ends with.
+
+    On the way every update is appended with its batch id, so a repeated batch changes nothing.
+    """
     out = new_output_dir(spark, "hourly")
     counts = hourly_volume(table_stream(spark, data_dir, "tickets", TICKET_SCHEMA))
 
@@ -33,5 +36,6 @@ def stream_queue_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     q = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", f"{out}/_progress").trigger(availableNow=True).start())
     run_until_caught_up(q)
-    return latest_per_key(spark.read.parquet(f"{out}/changes"), ["window_start", "queue"]).select(
-        "window_start", "queue", F.col("n").cast("long").alias("n"))
+    latest = latest_per_key(spark.read.parquet(f"{out}/changes"), ["window_start", "queue"])
+    latest.select("window_start", "queue", F.col("n").cast("long").alias("n")).write.parquet(f"{out}/hours")
+    return spark.read.parquet(f"{out}/hours")
