@@ -57,45 +57,33 @@ def fit_complement_nb(x_train: DataFrame, vocab: DataFrame, classes: DataFrame,
         *g, "queue", "term", (-F.log(F.col("__K") / F.col("__Z"))).alias("weight"))
 
 
-def score_documents(x_score: DataFrame, weights: DataFrame, members: DataFrame, classes: DataFrame,
+def score_documents(x_score: DataFrame, weights: DataFrame, members: DataFrame, classes: DataFrame, n_classes: int,
                     by: Sequence[str] = (), broadcast_weights: bool = False) -> DataFrame:
     """Score, predict and give class probabilities for every member document.
 
-    Returns (by..., ticket_id, <member columns>, prediction, scores) where
-    scores is an array of (queue, score, probability) over the run's sorted
-    classes. Scores are rounded to 9 decimals for the argmax; ties go to the
-    smaller class, so a document with no vocabulary term gets the first class
-    with uniform probabilities.
+    `x_score` is (by..., ticket_id, term, weight); its weights need no normalising, since each document's sums are
+    divided by its norm at the end. `n_classes` is the length of the longest class list.
+
+    Returns (<member columns>, prediction, scores) where scores is an array of (queue, score, probability) over the
+    run's sorted classes. Scores are rounded to 9 decimals for the argmax; ties go to the smaller class, so a document
+    with no vocabulary term gets the first class with uniform probabilities.
     """
     g = list(by)
-    w = F.broadcast(weights) if broadcast_weights else weights
-    contrib = x_score.select(*g, "ticket_id", "term", F.col("weight").alias("__x")).join(w, [*g, "term"])
-    per_class = contrib.groupBy(*g, "ticket_id", "queue").agg(
-        F.sum(F.col("__x") * F.col("weight")).alias("score"))
-    per_doc = per_class.groupBy(*g, "ticket_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("queue", "score"))).alias("__m"))
+    # One row per term with every class weight, so the join emits one row per document term, not one per class.
+    wide = wide_weights(weights, g)
+    rows = x_score.join(F.broadcast(wide) if broadcast_weights else wide, [*g, "term"])
+    x = F.col("weight")
+    per_doc = rows.groupBy(*g, "ticket_id").agg(
+        F.sqrt(F.sum(x * x)).alias("__norm"),
+        F.array(*[F.sum(x * F.get("w", F.lit(i))) for i in range(n_classes)]).alias("__sums"))
     if g:
         with_cls = members.join(F.broadcast(classes.select(*g, "classes")), g)
     else:
-        with_cls = members.withColumn("__one", F.lit(1)).join(
-            F.broadcast(classes.select(F.lit(1).alias("__one"), "classes")), "__one").drop("__one")
+        with_cls = members.crossJoin(F.broadcast(classes.select("classes")))
     full = with_cls.join(per_doc, [*g, "ticket_id"], "left")
-    dense = F.transform(
-        "classes",
-        lambda c: F.struct(c.alias("queue"), F.coalesce(F.element_at(F.col("__m"), c), F.lit(0.0)).alias("score")),
-    )
-    full = full.withColumn("__d", dense)
-    best = F.sort_array(F.transform(
-        "__d", lambda s: F.struct((-F.round(s["score"], 9)).alias("k"), s["queue"].alias("q"))))[0]["q"]
-    top = F.array_max(F.transform("__d", lambda s: s["score"]))
-    full = full.withColumn("__top", top)
-    total = F.aggregate("__d", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - F.col("__top")))
-    full = full.withColumn("__tot", total)
-    scores = F.transform("__d", lambda s: F.struct(
-        s["queue"].alias("queue"), s["score"].alias("score"),
-        (F.exp(s["score"] - F.col("__top")) / F.col("__tot")).alias("probability")))
-    keep = [c for c in members.columns]
-    return full.select(*keep, best.alias("prediction"), scores.alias("scores"))
+    dense = F.transform("classes", lambda c, i: F.struct(
+        c.alias("queue"), F.coalesce(F.get("__sums", i) / F.col("__norm"), F.lit(0.0)).alias("score")))
+    return _predict_from_dense(full.withColumn("__d", dense), list(members.columns))
 
 
 def explode_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,35 +121,3 @@ def _predict_from_dense(full: DataFrame, keep: Sequence[str]) -> DataFrame:
         s["queue"].alias("queue"), s["score"].alias("score"),
         (F.exp(s["score"] - F.col("__top")) / F.col("__tot")).alias("probability")))
     return full.select(*keep, best.alias("prediction"), scores.alias("scores"))
-
-
-def score_vectors(x_vec: DataFrame, weights: DataFrame, members: DataFrame, classes: DataFrame,
-                  by: Sequence[str] = (), broadcast_weights: bool = False) -> DataFrame:
-    """Score documents given as vectors (by..., ticket_id, terms array<struct<term, x>>).
-
-    The weight table is turned into one row per term holding every class
-    weight, so the join emits one row per (document, term) rather than one
-    per class. When that table is broadcast, the documents never leave their
-    partitions: the per-document sums run where the vectors are.
-    Returns what `score_documents` returns.
-    """
-    g = list(by)
-    wide = wide_weights(weights, g)
-    wide = F.broadcast(wide) if broadcast_weights else wide
-    rows = x_vec.select(*g, "ticket_id", F.explode("terms").alias("__t")).select(
-        *g, "ticket_id", F.col("__t.term").alias("term"), F.col("__t.x").alias("__x"))
-    contrib = rows.join(wide, [*g, "term"]).select(
-        *g, "ticket_id", F.transform("w", lambda w: w * F.col("__x")).alias("__c"))
-    per_doc = contrib.groupBy(*g, "ticket_id").agg(F.collect_list("__c").alias("__cs"))
-    summed = F.aggregate(F.slice("__cs", 2, F.greatest(F.size("__cs") - 1, F.lit(0))), F.col("__cs")[0],
-                         lambda acc, a: F.zip_with(acc, a, lambda p, q: p + q))
-    per_doc = per_doc.select(*g, "ticket_id", summed.alias("__sum"))
-    if g:
-        with_cls = members.join(F.broadcast(classes.select(*g, "classes")), g)
-    else:
-        with_cls = members.withColumn("__one", F.lit(1)).join(
-            F.broadcast(classes.select(F.lit(1).alias("__one"), "classes")), "__one").drop("__one")
-    full = with_cls.join(per_doc, [*g, "ticket_id"], "left")
-    dense = F.transform("classes", lambda c, i: F.struct(
-        c.alias("queue"), F.coalesce(F.col("__sum")[i], F.lit(0.0)).alias("score")))
-    return _predict_from_dense(full.withColumn("__d", dense), list(members.columns))

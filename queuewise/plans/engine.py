@@ -9,8 +9,8 @@ the 30-run grid is one Spark plan, not 30 loops:
   right after de-duplication, without a further shuffle;
 * term statistics (df, cf) are computed once per (sample, feature set) and
   shared by runs that differ only in vocabulary size;
-* vocabularies, IDF, TF-IDF vectors, Complement NB weights and scores are
-  long tables with a `run_id` column.
+* vocabularies, Complement NB weights and scores are long tables with a
+  `run_id` column; training sums keep the runs side by side in one row.
 
 Tables that feed several branches are materialised (checkpointed) once.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -28,7 +28,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 from queuewise.functions.text import STOP_WORDS
 from queuewise.operators.cleaning import FEATURE_MODES, mode_tokens, with_field_tokens
 from queuewise.operators.features import idf_column, multi_term_counts, top_terms_by_count
-from queuewise.operators.models import class_lists, fit_complement_nb, majority_baseline, score_vectors
+from queuewise.operators.models import class_lists, fit_complement_nb, majority_baseline, score_documents
 from queuewise.session import materialize
 
 # Above this many vocabulary rows (the sum of the runs' vocabulary caps) the
@@ -95,6 +95,28 @@ _RUN_SCHEMA = StructType([
 ])
 
 
+def _class_sums(known: DataFrame, idfs: DataFrame, train: DataFrame, text_runs: Sequence[tuple]) -> DataFrame:
+    """(run_id, label, term, weight): each term's L2-normalised TF-IDF weights summed over a class's training tickets.
+
+    `known` is (fs_id, ticket_id, term, tf_weight) and `idfs` (fs_id, term, idfs) with one IDF per text run. Both
+    aggregations hold one sum per run, so their rows do not grow with the number of runs. The documents meet their
+    norms before the IDFs, so the shuffled rows stay narrow.
+    """
+    places = range(len(text_runs))
+    u = [F.col("tf_weight") * F.get("idfs", F.lit(i)) for i in places]
+    norms = known.join(idfs, ["fs_id", "term"]).groupBy("ticket_id").agg(F.array(*[F.sqrt(F.sum(x * x)) for x in u]).alias("norms"))
+    trains_in = train.groupBy("ticket_id", "label").agg(
+        F.array(*[F.max(F.col("sample_id") == r[1]) for r in text_runs]).alias("trains"))
+    scales = norms.join(trains_in, "ticket_id").select("ticket_id", "label", F.array(*[
+        F.when(F.get("trains", F.lit(i)), 1.0 / F.get("norms", F.lit(i))) for i in places]).alias("scales"))
+    wide = known.join(scales.hint("shuffle_hash"), "ticket_id").join(idfs, ["fs_id", "term"]).groupBy("fs_id", "label", "term").agg(
+        F.array(*[F.sum(x * F.get("scales", F.lit(i))) for i, x in enumerate(u)]).alias("sums"))
+    per_run = F.array(*[F.struct(F.lit(r[0]).alias("run_id"), F.get("sums", F.lit(i)).alias("weight"))
+                        for i, r in enumerate(text_runs)])
+    return wide.select("label", "term", F.explode(per_run).alias("s")).filter("s.weight IS NOT NULL").select(
+        "s.run_id", "label", "term", "s.weight")
+
+
 def fit_and_score(spark: SparkSession, docs: DataFrame, members: DataFrame,
                   runs: Sequence[tuple[int, int, RoutingConfig]], stop_words: Iterable[str] = STOP_WORDS,
                   keep_scores: bool = False) -> FitResult:
@@ -156,47 +178,40 @@ def fit_and_score(spark: SparkSession, docs: DataFrame, members: DataFrame,
         vocab = top_terms_by_count(cand, ["run_id"], F.col("max_features")).drop("max_features")
         vocab = materialize(vocab.join(F.broadcast(n_train), "sample_id").select(
             "run_id", "sample_id", "fs_id", "term", "df", "cf", idf_column("n_docs", "df").alias("idf")))
-        cand.unpersist()
 
         # Vocabulary size is bounded by the configured caps, so the vocabulary (and the
         # class-wide weight table, one row per term) is broadcast only under that bound.
         caps = [r[4] for r in text_runs]
-        vocab_bound = sum(caps) if all(c is not None for c in caps) else None
-        small_model = vocab_bound is not None and vocab_bound <= BROADCAST_MODEL_ROWS
-        idf_side = vocab.select("run_id", "sample_id", "fs_id", "term", "idf")
+        small_model = all(c is not None for c in caps) and sum(caps) <= BROADCAST_MODEL_ROWS
+        run_ids = [r[0] for r in text_runs]
+
+        # One row per term with its IDF in every run side by side, so that training never copies a
+        # document per run. Terms outside every vocabulary are dropped first.
+        idfs = vocab.groupBy("fs_id", "term").agg(
+            F.array(*[F.max(F.when(F.col("run_id") == r, F.col("idf"))) for r in run_ids]).alias("idfs"))
+        idfs = F.broadcast(idfs) if small_model else idfs
         used_terms = vocab.select("fs_id", "term").distinct()
-        idf_side, used_terms = (F.broadcast(idf_side), F.broadcast(used_terms)) if small_model else (idf_side, used_terms)
-
-        # Per-document TF-IDF vectors of every run: terms outside every vocabulary are dropped
-        # first, then each document-term row is spread over the samples the ticket belongs to.
-        member_sets = members.groupBy("ticket_id").agg(F.collect_list(F.struct(
-            "sample_id", "label", "is_train", "is_score")).alias("__m"))
-        kept_terms = doc_terms.join(used_terms, ["fs_id", "term"], "left_semi")
-        spread = (kept_terms.join(member_sets, "ticket_id")
-                  .select("fs_id", "ticket_id", "term", "tf", F.explode("__m").alias("__m"))
-                  .select("fs_id", "ticket_id", "term", "tf", "__m.*")
-                  .join(idf_side, ["sample_id", "fs_id", "term"]))
-        u = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
-        # The norm comes out of the aggregation itself, so it is computed once per document and
-        # cannot be folded back into the per-term element function.
-        vec = spread.groupBy("run_id", "ticket_id", "label", "is_train", "is_score").agg(
-            F.collect_list(F.struct(F.col("term"), u.alias("u"))).alias("__v"), F.sum(u * u).alias("__ss"))
-        x = materialize(vec.select(
-            "run_id", "ticket_id", "label", "is_train", "is_score",
-            F.transform("__v", lambda e: F.struct(e["term"].alias("term"),
-                                                  (e["u"] / F.sqrt(F.col("__ss"))).alias("x"))).alias("terms")),
+        known = materialize(
+            doc_terms.join(F.broadcast(used_terms) if small_model else used_terms, ["fs_id", "term"], "left_semi").select(
+                "fs_id", "ticket_id", "term", (F.lit(1.0) + F.log(F.col("tf").cast("double"))).alias("tf_weight")),
             durable=False)
+        sums = _class_sums(known, idfs, train, text_runs)
 
         classes = materialize(class_lists(train, ["sample_id"]).join(
             F.broadcast(text.select("run_id", "sample_id", "alpha")), "sample_id").select("run_id", "classes", "alpha"))
-        x_train = x.filter("is_train").select("run_id", "label", F.explode("terms").alias("__t")).select(
-            "run_id", "label", "__t.term", F.col("__t.x").alias("weight"))
-        weights = materialize(fit_complement_nb(x_train, vocab.select("run_id", "term"), classes,
-                                                "alpha", ["run_id"]))
-        score_members = score.join(F.broadcast(text.select("run_id", "sample_id")), "sample_id").select(
-            "run_id", "ticket_id", "label")
-        scored = score_vectors(x.filter("is_score"), weights, score_members, classes, ["run_id"],
-                               broadcast_weights=small_model)
+        weights = materialize(fit_complement_nb(sums, vocab.select("run_id", "term"), classes, "alpha", ["run_id"]))
+
+        # Scored tickets meet each run that scores them; a text run reads one feature set only.
+        positions = spark.createDataFrame([(r[0], r[1], r[3], i) for i, r in enumerate(text_runs)],
+                                          "run_id int, sample_id int, fs_id int, position int")
+        score_members = score.join(F.broadcast(positions), "sample_id")
+        u = F.col("tf_weight") * F.get("idfs", F.col("position"))
+        x_score = (known.join(score_members.select("fs_id", "ticket_id", "run_id", "position").hint("shuffle_hash"),
+                              ["ticket_id", "fs_id"]).join(idfs, ["fs_id", "term"])
+                   .select("run_id", "ticket_id", "term", u.alias("weight")).filter("weight IS NOT NULL"))
+        n_classes = classes.agg(F.max(F.size("classes"))).first()[0] or 0
+        scored = score_documents(x_score, weights, score_members.select("run_id", "ticket_id", "label"), classes,
+                                 n_classes, ["run_id"], broadcast_weights=small_model)
         if keep_scores:
             scored = materialize(scored, durable=False)
         outputs.append(scored.select("run_id", "ticket_id", "label", "prediction"))

@@ -38,9 +38,11 @@ class GridStudy:
                  seeds: Sequence[int] = SEEDS, strict: bool = True):
         self.spark = spark
         self.seeds = [int(s) for s in seeds]
-        self.labelled = materialize(labelled_tickets(tickets, lang))
-        self.split = materialize(stratified_split(self.labelled, self.seeds, strict=strict))
-        self.totals = split_totals(self.labelled)
+        self.labelled = labelled_tickets(tickets, lang)
+        # Splits need ids and labels only; the text is read where it is tokenised, never copied.
+        self.labels = materialize(self.labelled.select("ticket_id", "queue"))
+        self.split = materialize(stratified_split(self.labels, self.seeds, strict=strict))
+        self.totals = split_totals(self.labels)
 
     def fit(self, configs: Sequence[RoutingConfig], seeds: Sequence[int] | None = None,
             keep_scores: bool = False, scored: Sequence[str] = ("test",)) -> FitResult:
@@ -95,7 +97,7 @@ def learning_curve_runs(spark: SparkSession, tickets: DataFrame, config: Routing
         "sample_id", "ticket_id", F.col("queue").alias("label"), F.lit(False).alias("is_train"),
         F.lit(True).alias("is_score"))
     runs = [(i, i, config) for i in range(len(samples))]
-    result = fit_and_score(spark, study.labelled, train_m.unionByName(test_m), runs)
+    result = fit_and_score(spark, study.labelled, materialize(train_m.unionByName(test_m)), runs)
     metrics = run_metrics(result.predictions, ["run_id"])
     return (metrics.join(F.broadcast(ids.withColumnRenamed("sample_id", "run_id")), "run_id")
             .select(F.col("seed").cast("int").alias("seed"), "fraction", "macro_f1"))

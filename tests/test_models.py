@@ -53,7 +53,7 @@ def test_probabilities(spark, model):
     texts = spark.createDataFrame([(11, "refund the invoice"), (12, "crash today"), (13, "quote refund"),
                                    (14, "zzz")], "ticket_id long, text string")
     x = features.tfidf(features.term_counts(texts, "text", (1, 2), ["the"]), idf)
-    scored = score_documents(x, weights, texts.select("ticket_id"), classes)
+    scored = score_documents(x, weights, texts.select("ticket_id"), classes, 3)
     got = {r["ticket_id"]: (r["prediction"], [s["probability"] for s in r["scores"]]) for r in scored.collect()}
     assert got[11][0] == "billing" and got[11][1] == pytest.approx([0.939826, 0.032870, 0.027304], abs=1e-6)
     assert got[12][0] == "tech" and got[12][1] == pytest.approx([0.139428, 0.083918, 0.776654], abs=1e-6)
