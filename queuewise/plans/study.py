@@ -14,8 +14,8 @@ from queuewise.plans.engine import RoutingConfig, configs_from_table
 from queuewise.plans.experiments import (RUN_COLUMNS, RUNS_SCHEMA, GridStudy, default_subject_body,
                                          learning_curve_runs)
 from queuewise.session import materialize, new_output_dir
-from queuewise.sources.files import has_rows_written, write_csv, write_json, write_parquet
-from queuewise.sources.tickets import load_table, load_tickets, require_columns
+from queuewise.sources.files import has_rows_written, read_csv, write_csv, write_json, write_parquet
+from queuewise.sources.tickets import load_table, load_tickets, read_tickets, require_columns, with_content_ids
 
 DUMMY = runstats.DUMMY
 SPLIT_TEXT = "stratified train/val/test = 70/15/15"
@@ -162,12 +162,42 @@ def run_manifest(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFr
     return m
 
 
+def write_study(spark: SparkSession, tickets: DataFrame, grid: DataFrame, out: str, lang: str = "en",
+                seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Run the whole study into the folder `out` and return its summary.
+
+    Written are manifest, runs, summary, box_stats, diagnostics (of Subject + Body at the first seed), learning_curve and
+    learning_curve_band. The runs of a seed are saved as soon as they finish.
+    """
+    configs = configs_from_table(grid)
+    study = GridStudy(spark, tickets, lang, seeds)
+    write_json(manifest(spark, study.labels, grid, lang, seeds), f"{out}/manifest")
+    subject_body = default_subject_body(configs)
+    for seed in study.seeds:
+        first = seed == study.seeds[0]
+        result = study.fit(configs, [seed], keep_scores=first)
+        write_csv(study.runs_table(result).select(*RUN_COLUMNS), f"{out}/runs", mode="append")
+        if first and result.scored is not None:
+            run = result.runs.filter(F.col("method") == subject_body.name).select("run_id")
+            scored = result.scored.join(F.broadcast(run), "run_id")
+            for name, df in scored_run_tables(spark, study, scored, seed).items():
+                write_csv(df, f"{out}/diagnostics/{name}")
+    runs = read_csv(spark, f"{out}/runs", RUNS_SCHEMA)
+    summary = summarize(runs, grid)
+    write_csv(summary, f"{out}/summary")
+    write_csv(runstats.box_statistics(runs, ["method"], "macro_f1"), f"{out}/box_stats")
+    curve = materialize(learning_curve_runs(spark, tickets, subject_body, study.seeds[:3], lang=lang))
+    write_csv(curve, f"{out}/learning_curve")
+    write_csv(runstats.band(curve, ["fraction"], "macro_f1"), f"{out}/learning_curve_band")
+    return summary
+
+
 def routing_experiments(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
     """The whole study: manifest, grid, summary, box statistics, diagnostics and learning curve, all written."""
     tickets, grid, configs = _inputs(spark, data_dir)
     out = new_output_dir(spark, "study")
     study = GridStudy(spark, tickets, lang)
-    write_json(manifest(spark, study.labelled, grid, lang), f"{out}/manifest")
+    write_json(manifest(spark, study.labels, grid, lang), f"{out}/manifest")
     result = study.fit(configs, keep_scores=True)
     runs = materialize(study.runs_table(result))
     write_csv(runs, f"{out}/runs")
@@ -185,6 +215,23 @@ def routing_experiments(spark: SparkSession, data_dir: str, lang: str = "en") ->
     return summary
 
 
+def study_from_csv(spark: SparkSession, csv_path: str, grid: DataFrame, out: str, lang: str = "en",
+                   seeds: Sequence[int] = SEEDS) -> DataFrame:
+    """Run the whole study on a CSV export without ticket ids; everything goes into the folder `out`.
+
+    Every row is one ticket, even if it equals another. Without a language column all rows are taken. Returns the runs.
+    """
+    tickets = read_tickets(spark, csv_path, "csv")
+    if "language" not in tickets.columns:
+        lang = "all"
+    for column in {"language", "priority"} - set(tickets.columns):
+        tickets = tickets.withColumn(column, F.lit(None).cast("string"))
+    # The ids are read by the splits and by each seed's fit, so the keyed tickets are stored once beside the results.
+    write_parquet(with_content_ids(tickets), f"{out}/tickets")
+    write_study(spark, spark.read.parquet(f"{out}/tickets"), grid, out, lang, seeds)
+    return read_csv(spark, f"{out}/runs", RUNS_SCHEMA)
+
+
 def goal_check(spark: SparkSession, data_dir: str, lang: str = "en", goal: float = 0.20) -> DataFrame:
     """Whether each method beats the majority baseline by at least `goal` macro-F1."""
     tickets, grid, configs = _inputs(spark, data_dir)

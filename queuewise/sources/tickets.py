@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -80,6 +80,23 @@ def read_tickets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return normalize_tickets(raw)
 
 
+def with_content_ids(tickets: DataFrame) -> DataFrame:
+    """The tickets with a text `ticket_id` made from each row's content and its ordinal among equal rows.
+
+    Equal rows are counted per input partition and numbered from there, so a row that fills much of the table is never
+    gathered in one task. Reordering the rows changes no id.
+    """
+    columns = [c for c in tickets.columns if c != "ticket_id"]
+    content = F.struct(*columns)
+    digest = F.substring(F.sha2(F.to_json(F.struct(*sorted(columns))), 256), 1, 32)
+    copies = (tickets.select(digest.alias("digest"), F.spark_partition_id().alias("part"), content.alias("row"))
+              .groupBy("digest", "part").agg(F.first("row").alias("row"), F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy("digest").orderBy("part"))
+    numbered = copies.withColumn("upto", upto).select(
+        "digest", "row", F.explode(F.sequence(F.col("upto") - F.col("n") + 1, F.col("upto"))).alias("ordinal"))
+    return numbered.select(F.concat_ws("-", "digest", "ordinal").alias("ticket_id"), "row.*")
+
+
 def require_columns_list(columns: list[str], required: list[str] = REQUIRED_COLUMNS) -> None:
     missing = sorted(set(required) - set(columns))
     if missing:
