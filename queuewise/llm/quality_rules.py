@@ -2,8 +2,8 @@
 
 For each language a modified Kneser-Ney model is fitted on the counts of all documents. A document whose mean
 log-probability a byte lies too far from its language's median, on either side, is rejected: very improbable text is
-noise, very probable text is filler. The bands are `BAND` median absolute deviations wide, so a clean corpus keeps
-its documents.
+noise, very probable text is filler. Each side of a band is `BAND` times the median distance of the language's documents
+on that side, so the bands are as narrow or wide as the corpus itself.
 
 Null and empty texts have no words, zero statistics, and fail the length rule. A null language is a language of its
 own. Repeated rows get equal results; an empty table gives an empty result.
@@ -24,8 +24,7 @@ from queuewise.llm.texts import as_bytes, index_words, read_table, slices, store
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-BAND = 8.0
-LEAST_DEVIATION = 0.01
+BAND = 5.0
 SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that start no character
 _SPACE = b" \t\n\v\f\r"
@@ -116,10 +115,13 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     judged = measured.withColumn("base_failed", failed)
     # One row for each language, which the driver has as models already: small enough for every task.
     middle = judged.where(~failed).groupBy("lang").agg(F.percentile_approx("fluency", 0.5, 10000).alias("median"))
+    # Documents that equal the median say nothing about the spread, however many copies of one text there are.
+    above = F.col("fluency") - F.col("median")
+    lower, upper = (F.percentile_approx(F.when(away > 0, away), 0.5, 10000) for away in (-above, above))
     spread = (judged.where(~failed).join(F.broadcast(middle), "lang").groupBy("lang", "median")
-              .agg(F.percentile_approx(F.abs(F.col("fluency") - F.col("median")), 0.5, 10000).alias("deviation")))
-    reach = BAND * F.greatest(F.col("deviation"), F.lit(LEAST_DEVIATION))
-    bands = spread.select("lang", (F.col("median") - reach).alias("lowest"), (F.col("median") + reach).alias("highest"))
+              .agg(lower.alias("lower"), upper.alias("upper")))
+    bands = spread.select("lang", (F.col("median") - BAND * F.coalesce("lower", F.lit(0.0))).alias("lowest"),
+                          (F.col("median") + BAND * F.coalesce("upper", F.lit(0.0))).alias("highest"))
     fluent = F.col("fluency").between(F.col("lowest"), F.col("highest"))
     return judged.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -69,6 +69,18 @@ def test_quality_rules_keep_prose_and_reject_noise(spark, odd_docs):
     assert quality_rules(odd_docs.limit(0)).count() == 0
 
 
+def test_perplexity_bands_follow_the_spread_of_the_corpus(spark):
+    rng = random.Random(4)
+    # Made-up prose of one kind, many copies of one text, and a text with a few syllables that no other has.
+    rows = [(k, made_up_text(rng, ["ta", "re", "on", "il"], 2000), "en") for k in range(60)]
+    rows += [(k, rows[0][1], "en") for k in range(60, 160)]
+    rows.append((200, made_up_text(rng, ["ta", "re", "on", "il"] * 9 + ["ko"], 2000), "en"))
+    found = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+             .collect()}
+    assert all(found[k].kept for k in range(160))
+    assert not found[200].base_failed and not found[200].kept
+
+
 def test_probabilities_after_a_context_sum_to_one():
     ngrams, _ = word_ngrams([b"abba", b"abab", b"cab", b"b"])
     counts = Counter(ngrams.tolist())
