@@ -41,6 +41,16 @@ def test_license_scan(spark, odd_docs):
     assert scan_licenses(odd_docs.limit(0)).count() == 0
 
 
+def test_each_license_text_gets_only_its_own_label(spark):
+    whole = {label: re.sub(r"<<var;words=\d+>>", "x", re.sub(r"<<(begin|end)Optional>>", "", template))
+             for label, template in TEMPLATES.items() if label.endswith("-text")}
+    assert set(whole) == {"mit-text", "isc-text", "bsd-2-clause-text", "bsd-3-clause-text"}
+    more = whole["mit-text"].replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED")
+    rows = [*whole.items(), ("other", more), *((f"cut {k}", t[:t.rindex("SOFTWARE")]) for k, t in whole.items())]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {k: k if k in whole else "" for k, _ in rows}
+
+
 def test_repeated_window_words_match_a_plain_count():
     rng = random.Random(5)
     for _ in range(200):
