@@ -38,6 +38,7 @@ SWALLOWED = 80         # a phrase goes if a longer one has at least this percent
 TOP = 2000
 GROUP_ROWS = 1_000_000  # memory budget of a group of subtrees, in suffixes
 BITMAP_BITS = 1 << 24
+CHUNK_BYTES = 3 << 20  # text that a task counts at once
 WORDS = ["w1", "w2", "w3", "w4"]
 
 # Separators all become full stops, and tabs spaces.
@@ -57,12 +58,18 @@ def _numbered(texts: Iterable[bytes]) -> tuple[list[str], np.ndarray]:
 
 
 def _by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray]]:
+    """Numbered texts, each time as many of a task's as make up a chunk."""
+    texts, size = defaultdict(list), 0
     for batch in slices(batches):
-        texts = defaultdict(list)
         for group, text in zip(batch.column("group").to_pylist(), batch.column("text").to_pylist()):
             texts[group].append(text)
-        for group, members in texts.items():
-            yield group, *_numbered(members)
+            size += len(text)
+        if size > CHUNK_BYTES:
+            for group, members in texts.items():
+                yield group, *_numbered(members)
+            texts, size = defaultdict(list), 0
+    for group, members in texts.items():
+        yield group, *_numbered(members)
 
 
 def _shifted(values: np.ndarray, places: int) -> np.ndarray:
@@ -70,34 +77,42 @@ def _shifted(values: np.ndarray, places: int) -> np.ndarray:
 
 
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(group, w1, w2, n): each word with the one after it, or null at the end of a piece."""
+    """(group, w1, w2, n): pairs of neighbours; words, with w2 null; and all words together, with both null."""
     for group, words, text in _by_group(batches):
         spelled = pa.array([None, *words[1:]], pa.string())
-        found, n = np.unique((text * len(words) + _shifted(text, 1))[text > 0], return_counts=True)
-        first, second = np.divmod(found, len(words))
-        yield pa.RecordBatch.from_arrays([pa.array([group] * len(n), pa.string()), spelled.take(pa.array(first)),
-                                          spelled.take(pa.array(second)), pa.array(n)], names=["group", "w1", "w2", "n"])
+        per_word = np.bincount(text, minlength=len(words))
+        per_word[0] = per_word[1:].sum()
+        after = _shifted(text, 1)
+        pairs, n = np.unique((text * len(words) + after)[(text > 0) & (after > 0)], return_counts=True)
+        first, second = np.divmod(np.concatenate([np.arange(len(words)) * len(words), pairs]), len(words))
+        yield pa.RecordBatch.from_arrays([pa.array([group] * len(first), pa.string()), spelled.take(pa.array(first)),
+                                          spelled.take(pa.array(second)), pa.array(np.concatenate([per_word, n]))],
+                                         names=["group", "w1", "w2", "n"])
+
+
+def _bits(first: np.ndarray | Column, second: np.ndarray | Column) -> np.ndarray | Column:
+    """The place of a pair in the bitmap, from the checksums of its words."""
+    return (first * 31 + second) % BITMAP_BITS
 
 
 def _suffixes(bitmap: np.ndarray):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(group, w1 .. w4, n): suffixes of three words or more whose neighbouring words are all frequent pairs."""
         for group, words, text in _by_group(batches):
-            both = (text > 0) & (_shifted(text, 1) > 0)
-            pairs, where = np.unique((text * len(words) + _shifted(text, 1))[both], return_inverse=True)
-            bits = np.fromiter((zlib.crc32(f"{group} {words[a]} {words[b]}".encode()) % BITMAP_BITS
-                                for a, b in zip(*np.divmod(pairs, len(words)))), np.int64, len(pairs))
-            frequent = (bitmap[bits >> 6] >> (bits & 63)) & 1 > 0
-            # 0: no frequent pair starts here; else the pair's number.
-            pair = np.zeros(len(text), np.int64)
-            pair[both] = np.where(frequent[where], where + 1, 0)
-            third, fourth = _shifted(pair, 1), _shifted(pair, 2)
-            starts = np.flatnonzero((pair > 0) & (third > 0))
-            ending = np.where(fourth[starts] > 0, _shifted(text, 3)[starts], 0)
-            paths, n = np.unique(np.stack([text[starts], _shifted(text, 1)[starts], _shifted(text, 2)[starts], ending]),
-                                 axis=1, return_counts=True)
+            sums = np.fromiter((zlib.crc32(word.encode()) for word in words), np.int64, len(words))
+            after = _shifted(text, 1)
+            bits = _bits(sums[text] + zlib.crc32(group.encode()), sums[after])
+            frequent = (text > 0) & (after > 0) & ((bitmap[bits >> 6] >> (bits & 63)) & 1 > 0)
+            starts = np.flatnonzero(frequent & _shifted(frequent, 1))
+            # Two numbers hold a suffix: its first two words, and its last two (the fourth is 0 where no frequent pair leads to it).
+            fourth = np.where(_shifted(frequent, 2)[starts], _shifted(text, 3)[starts], 0)
+            heads, head = np.unique(text[starts] * len(words) + after[starts], return_inverse=True)
+            tails, tail = np.unique(after[starts + 1] * len(words) + fourth, return_inverse=True)
+            paths, n = np.unique(head * len(tails) + tail, return_counts=True)
+            head, tail = np.divmod(paths, max(len(tails), 1))
             spelled = pa.array([None, *words[1:]], pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([group] * len(n), pa.string()), *[spelled.take(pa.array(p)) for p in paths],
+            columns = [*np.divmod(heads[head], len(words)), *np.divmod(tails[tail], len(words))]
+            yield pa.RecordBatch.from_arrays([pa.array([group] * len(n), pa.string()), *[spelled.take(pa.array(c)) for c in columns],
                                               pa.array(n.astype(np.int64))], names=["group", *WORDS, "n"])
     return read
 
@@ -128,7 +143,8 @@ def _node_batch(nodes: list[tuple]) -> pa.RecordBatch:
 
 def _frequent_bits(pairs: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with the bits of all given pairs set."""
-    bit = F.crc32(F.concat_ws(" ", "group", "w1", "w2").cast("binary")) % BITMAP_BITS
+    group, first, second = (F.crc32(F.col(c).cast("binary")) for c in ("group", "w1", "w2"))
+    bit = _bits(first + group, second)
     cells = pairs.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits")).collect()  # BITMAP_BITS / 64 rows at the most
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
@@ -137,13 +153,13 @@ def _frequent_bits(pairs: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _prefix(suffixes: DataFrame, pairs: DataFrame, budget: int) -> DataFrame:
+def _prefix(suffixes: DataFrame, words: DataFrame, pairs: DataFrame, budget: int) -> DataFrame:
     """The suffixes with the length of the shortest prefix whose subtree keeps within the budget, three words at the most.
 
     At most (all words / budget) prefixes are too large, so their lists are small enough to broadcast.
     """
-    large = pairs.groupBy("group", "w1").agg(F.sum("n").alias("size")).where(F.col("size") > budget).select("group", "w1", F.lit(1).alias("large1"))
-    larger = pairs.where((F.col("n") > budget) & F.col("w2").isNotNull()).select("group", "w1", "w2", F.lit(1).alias("large2"))
+    large = words.where(F.col("n") > budget).select("group", "w1", F.lit(1).alias("large1"))
+    larger = pairs.where(F.col("n") > budget).select("group", "w1", "w2", F.lit(1).alias("large2"))
     return (suffixes.join(F.broadcast(large), ["group", "w1"], "left").join(F.broadcast(larger), ["group", "w1", "w2"], "left")
             .select("group", *WORDS, "n", F.when(F.col("large2") == 1, F.col("w3")).alias("by3"), F.when(F.col("large1") == 1, F.col("w2")).alias("by2")))
 
@@ -153,18 +169,17 @@ def phrase_counts(docs: DataFrame, group: Column, least: int = LEAST_COUNT, grou
     """(group, words, n) of all phrases of one to four words that occur `least` times, and (group, n) of all words."""
     texts = as_bytes(docs, text_column, text_column, group=group).select("group", "text")
     schema = "group string, w1 string, w2 string, w3 string, w4 string, n long"
-    pairs = written(texts.mapInArrow(_pairs, "group string, w1 string, w2 string, n long").groupBy("group", "w1", "w2").agg(
-        F.sum("n").alias("n")), "phrase-pairs")
-    sizes = written(pairs.groupBy("group").agg(F.sum("n").alias("n")), "phrase-words")
-    frequent = pairs.where((F.col("n") >= least) & F.col("w2").isNotNull())
+    counts = texts.mapInArrow(_pairs, "group string, w1 string, w2 string, n long").groupBy("group", "w1", "w2").agg(F.sum("n").alias("n"))
+    counts = written(counts.where((F.col("n") >= least) | F.col("w1").isNull()), "phrase-pairs")
+    sizes = counts.where("w1 is null").select("group", "n")
+    words, pairs = counts.where("w1 is not null and w2 is null").select("group", "w1", "n"), counts.where("w2 is not null")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     # A budget that grows with very large corpora keeps the lists of large prefixes below 100,000 rows.
-    suffixes = _prefix(texts.mapInArrow(_suffixes(_frequent_bits(frequent)), schema), pairs, max(group_rows, total // 100_000))
+    suffixes = _prefix(texts.mapInArrow(_suffixes(_frequent_bits(pairs)), schema), words, pairs, max(group_rows, total // 100_000))
     trees = (suffixes.repartition("group", "w1", "by2", "by3").sortWithinPartitions("group", *WORDS).select("group", *WORDS, "n")
              .mapInArrow(_subtrees, schema).where(F.col("n") >= least))
-    words = pairs.groupBy("group", "w1").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     found = (words.select("group", F.array("w1").alias("words"), "n")
-             .unionByName(frequent.select("group", F.array("w1", "w2").alias("words"), "n"))
+             .unionByName(pairs.select("group", F.array("w1", "w2").alias("words"), "n"))
              .unionByName(trees.select("group", F.array_compact(F.array(*WORDS)).alias("words"), "n")))
     return written(found, "phrases"), sizes
 
