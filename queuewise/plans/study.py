@@ -192,27 +192,13 @@ def write_study(spark: SparkSession, tickets: DataFrame, grid: DataFrame, out: s
     return summary
 
 
-def routing_experiments(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
-    """The whole study: manifest, grid, summary, box statistics, diagnostics and learning curve, all written."""
-    tickets, grid, configs = _inputs(spark, data_dir)
-    out = new_output_dir(spark, "study")
-    study = GridStudy(spark, tickets, lang)
-    write_json(manifest(spark, study.labels, grid, lang), f"{out}/manifest")
-    result = study.fit(configs, keep_scores=True)
-    runs = materialize(study.runs_table(result))
-    write_csv(runs, f"{out}/runs")
-    summary = summarize(runs, grid)
-    write_csv(summary, f"{out}/summary")
-    write_csv(runstats.box_statistics(runs, ["method"], "macro_f1"), f"{out}/box_stats")
-    sb = default_subject_body(configs)
-    sb_run = result.runs.filter((F.col("method") == sb.name) & (F.col("sample_id") == 42)).select("run_id")
-    scored = result.scored.join(F.broadcast(sb_run), "run_id")
-    for name, df in scored_run_tables(spark, study, scored, 42).items():
-        write_csv(df, f"{out}/diagnostics/{name}")
-    curve = learning_curve_runs(spark, tickets, sb, lang=lang)
-    write_csv(curve, f"{out}/learning_curve")
-    write_csv(runstats.band(curve, ["fraction"], "macro_f1"), f"{out}/learning_curve_band")
-    return summary
+def routing_experiments(spark: SparkSession, data_dir: str, lang: str = "en", out: str | None = None) -> DataFrame:
+    """The whole study: manifest, grid, summary, box statistics, diagnostics and learning curve, all written to `out`.
+
+    Without `out` a new folder is made. The runs of each seed are saved as soon as they finish.
+    """
+    tickets, grid, _ = _inputs(spark, data_dir)
+    return write_study(spark, tickets, grid, out or new_output_dir(spark, "study"), lang)
 
 
 def study_from_csv(spark: SparkSession, csv_path: str, grid: DataFrame, out: str, lang: str = "en",

@@ -18,13 +18,13 @@ from queuewise.session import new_output_dir
 
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export with missing-value tokens turned into nulls, copies included."""
-    return load_tickets(spark, data_dir).select(*TICKET_COLUMNS)
+    """The raw export with missing-value tokens turned into nulls, copies and extra columns included."""
+    return load_tickets(spark, data_dir)
 
 
 def _raw_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table as stored: required columns checked, values unchanged."""
-    return require_columns(spark.read.parquet(table_path(data_dir, "tickets"))).select(*TICKET_COLUMNS)
+    return require_columns(spark.read.parquet(table_path(data_dir, "tickets")))
 
 
 def filter_language(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
