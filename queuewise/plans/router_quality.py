@@ -1,13 +1,20 @@
-"""Questions to the evaluation log beyond plain scores: calibration, spread per queue, and errors that later moves undo."""
+"""Questions to the evaluation log beyond plain scores.
+
+Can probabilities be read as confidences, and how can they be made so? How exact is a score? Which tickets are served badly? Which
+errors do later moves undo?
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuewise.operators import metrics, runstats
+from queuewise.functions.text import MISSING_TOKENS, group_label
+from queuewise.operators import cleaning, curves, metrics, runstats
+from queuewise.operators.isotonic import fit_isotonic, height_at
+from queuewise.operators.resampling import macro_f1_intervals
 from queuewise.plans.evaluation_log import RUN, predictions
-from queuewise.sources.tickets import load_table
+from queuewise.sources.tickets import load_table, load_tickets
 
 BINS = 10
 
@@ -60,6 +67,43 @@ def rerouted_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("finally_right").cast("double")).alias("final_accuracy"))
 
 
+def macro_f1_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro-F1 of each run with a 95% bootstrap interval."""
+    return macro_f1_intervals(predictions(spark, data_dir), RUN)
+
+
+def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class probability beside the observed frequency that it stands for.
+
+    Frequencies are learned per queue from the tickets with the other parity of id, so no ticket judges itself. Where the
+    other half has no scores for a queue, the calibrated value is null.
+    """
+    truth = predictions(spark, data_dir).select("prediction_id", "ticket_id", "true_queue")
+    scores = load_table(spark, data_dir, "queue_scores").dropDuplicates(["prediction_id", "queue"])
+    pairs = curves.one_vs_rest(scores, truth).join(truth.select("prediction_id", (F.col("ticket_id") % 2 != 0).alias("odd")), "prediction_id")
+    learned = fit_isotonic(pairs, ["queue", "odd"]).withColumn("odd", ~F.col("odd"))
+    return pairs.join(learned, ["queue", "odd"], "left").select(
+        "prediction_id", "queue", "probability", height_at(F.col("probability")).alias("calibrated"))
+
+
+def segment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F1 per queue and macro-F1 of each run for each language, priority, pair of both, and all tickets (null: all of them)."""
+    tickets = cleaning.one_per_ticket(load_tickets(spark, data_dir)).select(
+        "ticket_id", group_label("language").alias("language"), group_label("priority").alias("priority"))
+    pairs = metrics.pair_counts(predictions(spark, data_dir).join(tickets, "ticket_id"), [*RUN, "language", "priority"])
+    segment = [*RUN, "language", "priority"]
+    # Subtotals are formed from the few counted pairs, not from the predictions.
+    totals = pairs.groupingSets([[*RUN, "label", "prediction", *kept] for kept in (["language", "priority"], ["language"], ["priority"], [])],
+                                *segment, "label", "prediction").agg(F.sum("n").alias("n"))
+    queues = metrics.with_class_scores(metrics.class_counts(totals, segment)).select(
+        *segment, F.col("label").alias("queue"), F.col("support").alias("n"), F.col("tp").alias("n_correct"), F.col("f1_score").alias("f1"))
+    whole = queues.groupBy(*segment).agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"), F.avg("f1").alias("f1"))
+    return queues.unionByName(whole.withColumn("queue", F.lit(None).cast("string")))
+
+
+_MISSING = ", ".join("'" + token + "'" for token in MISSING_TOKENS)
+_GROUP = "CASE WHEN {0} IS NULL OR {0} IN (" + _MISSING + ") THEN 'unknown' ELSE trim(lower({0}), ' ') END"
+
 PROBABILITY_CALIBRATION_SQL = """
 WITH p AS (SELECT DISTINCT prediction_id, predicted_queue, true_queue FROM predictions),
 s AS (SELECT DISTINCT prediction_id, queue, probability FROM queue_scores),
@@ -95,3 +139,18 @@ SELECT method, seed, count(*) AS n, count(*) FILTER (predicted_queue <> true_que
        avg((predicted_queue = true_queue)::INT) AS accuracy, avg((predicted_queue = final_queue)::INT) AS final_accuracy
 FROM j GROUP BY method, seed
 """
+
+SEGMENT_SCORES_SQL = """
+WITH p AS (SELECT DISTINCT prediction_id, method, seed, ticket_id, true_queue, predicted_queue FROM predictions),
+t AS (SELECT ticket_id, any_value(""" + _GROUP.format("language") + """) AS language, any_value(""" + _GROUP.format("priority") + """) AS priority
+      FROM tickets GROUP BY ticket_id),
+j AS (SELECT p.*, language, priority FROM p JOIN t ON t.ticket_id = p.ticket_id),
+s AS (SELECT method, seed, l AS language, r AS priority, true_queue, predicted_queue
+      FROM j, unnest([language, NULL]) a(l), unnest([priority, NULL]) b(r)),
+sides AS (SELECT method, seed, language, priority, true_queue AS queue, 1 AS n, (true_queue = predicted_queue)::INT AS hit FROM s
+          UNION ALL SELECT method, seed, language, priority, predicted_queue, 0, 0 FROM s),
+q AS (SELECT method, seed, language, priority, queue, sum(n)::BIGINT AS n, sum(hit)::BIGINT AS n_correct, 2 * sum(hit) / count(*) AS f1
+      FROM sides GROUP BY ALL)
+SELECT * FROM q
+UNION ALL SELECT method, seed, language, priority, NULL, sum(n)::BIGINT, sum(n_correct)::BIGINT, avg(f1) FROM q GROUP BY ALL
+"""

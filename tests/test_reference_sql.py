@@ -11,6 +11,7 @@ import pytest
 from queuewise.plans import evaluation_log as ev
 from queuewise.plans import router_quality as rq
 from queuewise.plans import tickets as tk
+from queuewise.streaming import overdue, reroutes
 
 TABLES = ["predictions", "queue_scores", "queue_moves", "tickets", "grid_configs"]
 
@@ -30,6 +31,9 @@ CASES = {
     "probability_calibration": (rq.probability_calibration, rq.PROBABILITY_CALIBRATION_SQL),
     "per_queue_f1_intervals": (rq.per_queue_f1_intervals, rq.PER_QUEUE_F1_INTERVALS_SQL),
     "rerouted_errors": (rq.rerouted_errors, rq.REROUTED_ERRORS_SQL),
+    "segment_scores": (rq.segment_scores, rq.SEGMENT_SCORES_SQL),
+    "stream_reroute_monitor": (reroutes.stream_reroute_monitor, reroutes.REROUTE_MONITOR_SQL),
+    "stream_overdue_tickets": (overdue.stream_overdue_tickets, overdue.OVERDUE_TICKETS_SQL),
     "filter_language": (tk.filter_language, tk.FILTER_LANGUAGE_SQL),
     "drop_unlabelled": (tk.drop_unlabelled, tk.DROP_UNLABELLED_SQL),
     "dataset_profile": (tk.dataset_profile, tk.DATASET_PROFILE_SQL),
