@@ -83,7 +83,7 @@ def score_documents(x_score: DataFrame, weights: DataFrame, members: DataFrame,
     full = with_cls.join(per_doc, [*g, "ticket_id"], "left")
     dense = F.transform("classes", lambda c, i: F.struct(
         c.alias("queue"), F.coalesce(F.get("__sums", i) / F.col("__norm"), F.lit(0.0)).alias("score")))
-    return _predict_from_dense(full.withColumn("__d", dense), list(members.columns))
+    return predict_from_scores(full.withColumn("__d", dense), list(members.columns))
 
 
 def explode_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +110,7 @@ def wide_weights(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_term.select(*by, "term", F.transform("__w", lambda e: e["weight"]).alias("w"))
 
 
-def _predict_from_dense(full: DataFrame, keep: Sequence[str]) -> DataFrame:
+def predict_from_scores(full: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Argmax (scores rounded to 9 decimals, ties to the smaller class) and softmax over `__d`."""
     best = F.sort_array(F.transform(
         "__d", lambda s: F.struct((-F.round(s["score"], 9)).alias("k"), s["queue"].alias("q"))))[0]["q"]
