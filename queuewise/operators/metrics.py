@@ -48,7 +48,12 @@ def with_class_scores(counts: DataFrame) -> DataFrame:
 def run_metrics(preds: DataFrame, by: Sequence[str] = (), label: str = "label",
                 prediction: str = "prediction") -> DataFrame:
     """(by..., n, accuracy, macro_f1, weighted_f1) per run."""
-    scored = with_class_scores(class_counts(pair_counts(preds, by, label, prediction), by))
+    return pair_metrics(pair_counts(preds, by, label, prediction), by)
+
+
+def pair_metrics(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`run_metrics` from the rows of `pair_counts`; several rows of one pair add up."""
+    scored = with_class_scores(class_counts(pairs, by))
     return scored.groupBy(*by).agg(
         F.sum("support").cast("long").alias("n"),
         safe_div(F.sum("tp"), F.sum("support")).alias("accuracy"),

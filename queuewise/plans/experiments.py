@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
+from queuewise.functions.text import STOP_WORDS
 from queuewise.operators.cleaning import labelled_tickets
 from queuewise.operators.metrics import run_metrics
 from queuewise.operators.sampling import FRACTIONS, SEEDS, split_quotas, stratified_sample, stratified_split
@@ -45,11 +46,12 @@ class GridStudy:
         self.totals = split_totals(self.labels)
 
     def fit(self, configs: Sequence[RoutingConfig], seeds: Sequence[int] | None = None,
-            keep_scores: bool = False, scored: Sequence[str] = ("test",)) -> FitResult:
+            keep_scores: bool = False, scored: Sequence[str] = ("test",),
+            stop_words: Iterable[str] = STOP_WORDS) -> FitResult:
         seeds = self.seeds if seeds is None else [int(s) for s in seeds]
         runs = [(i * len(configs) + j, seed, cfg) for i, seed in enumerate(seeds) for j, cfg in enumerate(configs)]
         members = members_from_split(self.split.filter(F.col("seed").isin(seeds)), scored=scored)
-        return fit_and_score(self.spark, self.labelled, members, runs, keep_scores=keep_scores)
+        return fit_and_score(self.spark, self.labelled, members, runs, stop_words, keep_scores)
 
     def runs_table(self, result: FitResult) -> DataFrame:
         """One row per (method, seed), shaped like the runs table."""
@@ -74,33 +76,40 @@ class GridStudy:
                         "weighted_f1"))
 
 
-def learning_curve_runs(spark: SparkSession, tickets: DataFrame, config: RoutingConfig = SUBJECT_BODY,
-                        seeds: Sequence[int] = (42, 43, 44), fractions: Sequence[float] = FRACTIONS,
-                        lang: str = "en") -> DataFrame:
-    """(seed, fraction, macro_f1): refit on stratified shares of each seed's training rows.
+class CurveStudy:
+    """A configuration refitted on stratified shares of each seed's training rows.
 
     The test side of each seed stays fixed; vocabulary, IDF and weights are
-    refitted on the kept rows only.
+    refitted on the kept rows only. `samples` is (run_id, seed, fraction) and
+    `kept` (seed, fraction, ticket_id, queue).
     """
-    study = GridStudy(spark, tickets, lang, seeds)
-    train = study.split.filter(F.col("split") == "train")
-    kept = stratified_sample(train, fractions)
-    samples = [(s, f) for s in study.seeds for f in fractions]
-    ids = spark.createDataFrame([(i, s, float(f)) for i, (s, f) in enumerate(samples)],
-                                "sample_id int, seed int, fraction double")
-    ids_b = F.broadcast(ids)
-    train_m = kept.join(ids_b, ["seed", "fraction"]).select(
-        "sample_id", "ticket_id", F.col("queue").alias("label"), F.lit(True).alias("is_train"),
-        F.lit(False).alias("is_score"))
-    test = study.split.filter(F.col("split") == "test")
-    test_m = test.join(ids_b, "seed").select(
-        "sample_id", "ticket_id", F.col("queue").alias("label"), F.lit(False).alias("is_train"),
-        F.lit(True).alias("is_score"))
-    runs = [(i, i, config) for i in range(len(samples))]
-    result = fit_and_score(spark, study.labelled, materialize(train_m.unionByName(test_m)), runs)
-    metrics = run_metrics(result.predictions, ["run_id"])
-    return (metrics.join(F.broadcast(ids.withColumnRenamed("sample_id", "run_id")), "run_id")
-            .select(F.col("seed").cast("int").alias("seed"), "fraction", "macro_f1"))
+
+    def __init__(self, spark: SparkSession, tickets: DataFrame, config: RoutingConfig = SUBJECT_BODY,
+                 seeds: Sequence[int] = (42, 43, 44), fractions: Sequence[float] = FRACTIONS, lang: str = "en"):
+        self.study = study = GridStudy(spark, tickets, lang, seeds)
+        self.kept = stratified_sample(study.split.filter(F.col("split") == "train"), fractions)
+        samples = [(s, f) for s in study.seeds for f in fractions]
+        self.samples = F.broadcast(spark.createDataFrame([(i, s, float(f)) for i, (s, f) in enumerate(samples)],
+                                                         "run_id int, seed int, fraction double"))
+        sample = F.col("run_id").alias("sample_id")
+        train_m = self.kept.join(self.samples, ["seed", "fraction"]).select(
+            sample, "ticket_id", F.col("queue").alias("label"), F.lit(True).alias("is_train"),
+            F.lit(False).alias("is_score"))
+        test_m = study.split.filter(F.col("split") == "test").join(self.samples, "seed").select(
+            sample, "ticket_id", F.col("queue").alias("label"), F.lit(False).alias("is_train"),
+            F.lit(True).alias("is_score"))
+        self.members = materialize(train_m.unionByName(test_m))
+        runs = [(i, i, config) for i in range(len(samples))]
+        self.result = fit_and_score(spark, study.labelled, self.members, runs)
+
+
+def learning_curve_runs(spark: SparkSession, tickets: DataFrame, config: RoutingConfig = SUBJECT_BODY,
+                        seeds: Sequence[int] = (42, 43, 44), fractions: Sequence[float] = FRACTIONS,
+                        lang: str = "en") -> DataFrame:
+    """(seed, fraction, macro_f1) of a `CurveStudy`."""
+    curve = CurveStudy(spark, tickets, config, seeds, fractions, lang)
+    metrics = run_metrics(curve.result.predictions, ["run_id"])
+    return metrics.join(curve.samples, "run_id").select("seed", "fraction", "macro_f1")
 
 
 def default_subject_body(configs: Sequence[RoutingConfig]) -> RoutingConfig:

@@ -99,23 +99,29 @@ def stratified_sample(spark: SparkSession, data_dir: str, lang: str = "en") -> D
     return sampling.stratified_sample(split.filter(F.col("split") == "train"))
 
 
+def with_training_copies(lab: DataFrame, split: DataFrame) -> DataFrame:
+    """(seed, ticket_id, queue, train_queues): each seed's test tickets with the labels of its training tickets of equal text.
+
+    `train_queues` is null where no training ticket has the text, and for texts of spaces only. Texts are compared by a
+    128-bit hash, taken once per ticket, so no text is shuffled.
+    """
+    text = cleaning.mode_text("subject_body")
+    keys = lab.select("ticket_id", F.when(F.trim(text) != "", F.unhex(F.md5(text))).alias("text_key"))
+    rows = split.filter(F.col("split") != "val").join(keys, "ticket_id")
+    # Training label sets per text are bounded by the number of labels.
+    train = (rows.filter((F.col("split") == "train") & F.col("text_key").isNotNull())
+             .groupBy("seed", "text_key").agg(F.collect_set("queue").alias("train_queues")))
+    return rows.filter(F.col("split") == "test").join(train, ["seed", "text_key"], "left").select(
+        "seed", "ticket_id", "queue", "train_queues")
+
+
 def split_leakage_report(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
     """Per seed: test tickets whose text equals some training ticket's text, and those with the same label."""
     lab = labelled(spark, data_dir, lang)
-    split = sampling.stratified_split(lab)
-    text = lab.select("ticket_id", cleaning.mode_text("subject_body").alias("text"))
-    rows = split.filter(F.col("split") != "val").join(text, "ticket_id")
-    train = (rows.filter((F.col("split") == "train") & (F.trim("text") != ""))
-             .groupBy("seed", "text").agg(F.collect_set("queue").alias("__train_queues")))
-    test = rows.filter(F.col("split") == "test")
-    # Training label sets per text are bounded by the number of labels.
-    joined = test.join(train, ["seed", "text"], "left")
-    leaked = F.col("__train_queues").isNotNull()
-    same = leaked & F.array_contains(F.col("__train_queues"), F.col("queue"))
-    return joined.groupBy("seed").agg(
-        F.count(F.lit(1)).cast("long").alias("n_test"),
-        F.count(F.when(leaked, 1)).cast("long").alias("n_leaked"),
-        F.count(F.when(same, 1)).cast("long").alias("n_leaked_same_queue"))
+    tested = with_training_copies(lab, sampling.stratified_split(lab))
+    return tested.groupBy("seed").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("train_queues").alias("n_leaked"),
+        F.count_if(F.array_contains("train_queues", F.col("queue"))).alias("n_leaked_same_queue"))
 
 
 def _existing_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
