@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from queuewise.llm.char_model import WordScorer, fit_models
@@ -54,8 +54,12 @@ def identify_language(docs: DataFrame, learn_from: Column, id_column: str = "doc
     """The predicted language of every document; `learn_from` says which rows may be learned from."""
     known = docs.where(learn_from & F.col(lang_column).isNotNull()).select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    taught = stored(as_bytes(bounded_sample(known, "lang", "doc_id", sample), lang=F.col("lang")))
-    held_back = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(5)) == 0
+    taught = as_bytes(bounded_sample(known, "lang", "doc_id", sample), lang=F.col("lang"))
+    # A fifth calibrates, but each language keeps at least one document to fit.
+    draw = F.xxhash64("doc_id", F.lit("calibrate"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    taught = stored(taught.withColumn("held_back", (F.pmod(draw, F.lit(5)) == 0) & (place > 1)))
+    held_back = F.col("held_back")
     models = fit_models(count_ngrams(taught.where(~held_back)))
     texts = as_bytes(docs, id_column, text_column)
     kind = texts.schema["doc_id"].dataType.simpleString()

@@ -43,23 +43,31 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
-def byte_vocabulary(path: str) -> dict[bytes, int]:
-    """Tokens as bytes with their ids, from the JSON file of a byte-level BPE tokenizer."""
+def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Tokens as bytes with their ids, and special tokens as text, from the JSON file of a byte-level BPE tokenizer."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        tokenizer = json.load(file)
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+    vocabulary = tokenizer["model"]["vocab"]
     # The file writes each byte as a character: printable Latin-1 ones as themselves, the others from U+0100 on.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(others)}
     return {bytes(map(byte_of.__getitem__, token)): number for token, number in vocabulary.items()
-            if all(c in byte_of for c in token) and not token.startswith("<|")}
+            if token not in special and all(c in byte_of for c in token)}, special
 
 
 class WordTokens(dict):
-    """Token ids of words as little-endian 32-bit numbers; frequent words are kept, others encoded when met."""
+    """Token ids of words as little-endian 32-bit numbers; frequent words are kept, others encoded when met.
 
-    def __init__(self, vocabulary: dict[bytes, int]) -> None:
+    Special tokens written out in a text count as the tokens they name, and the text on each side is encoded on its own.
+    """
+
+    def __init__(self, vocabulary: dict[bytes, int], special: dict[str, int]) -> None:
         super().__init__()
+        self.special = {token: struct.pack("<I", number) for token, number in special.items()}
+        longest_first = sorted(special, key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if special else lambda text: [text]
         self.encode = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=vocabulary,
                                         special_tokens={}).encode_ordinary
 
@@ -71,7 +79,9 @@ class WordTokens(dict):
         return packed
 
     def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+        # Texts and special tokens take turns.
+        return b"".join(self.special[part] if k % 2 else b"".join(map(self.__getitem__, _CHUNK.findall(part)))
+                        for k, part in enumerate(self.parts(text)))
 
 
 _ENCODERS: dict[int, WordTokens] = {}  # one for each vocabulary, kept between the tasks of a worker
@@ -80,13 +90,13 @@ _ENCODERS: dict[int, WordTokens] = {}  # one for each vocabulary, kept between t
 def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
                  sequence_tokens: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Documents as pieces of at most `sequence_tokens` tokens; only a first piece may be shorter than that."""
-    vocabulary = byte_vocabulary(tokenizer)
-    name = zlib.crc32(repr(len(vocabulary)).encode() + b"".join(vocabulary))
+    vocabulary, special = byte_vocabulary(tokenizer)
+    name = zlib.crc32(repr((len(vocabulary), special)).encode() + b"".join(vocabulary))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _ENCODERS:
-            _ENCODERS[name] = WordTokens(shared.value)
+            _ENCODERS[name] = WordTokens(shared.value, special)
         tokens = _ENCODERS[name]
         for batch in slices(batches):
             rows, sizes = [], []

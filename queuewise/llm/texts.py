@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from queuewise.session import materialize, new_output_dir
 
 ROWS_AT_ONCE = 1000
+BROADCAST_ROWS = 100_000  # rows of a few short columns that every task may hold; more are joined by a shuffle
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -63,9 +64,18 @@ def sum_by(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals[bounds[1:]] - totals[bounds[:-1]]
 
 
+def few_rows(df: DataFrame) -> DataFrame:
+    """`df`, computed once, as the small side of a join: a table of texts joined with it stays where it is.
+
+    Beyond `BROADCAST_ROWS` rows it is joined like any other table.
+    """
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def bounded_sample(rows: DataFrame, stratum: str, key: str, limit: int) -> DataFrame:
     """About `limit` rows of each stratum at most, chosen by a hash of `key`, the same at every run."""
-    sizes = rows.groupBy(F.col(stratum).alias("__stratum")).agg(F.count("*").alias("__n"))
+    sizes = few_rows(rows.groupBy(F.col(stratum).alias("__stratum")).agg(F.count("*").alias("__n")))
     share = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     near = rows.join(sizes, F.col(stratum).eqNullSafe(F.col("__stratum")))
     return near.where(share * F.col("__n") < limit).drop("__stratum", "__n")
@@ -91,6 +101,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from:
     """
     known = labels.where(learn_from & F.col(label).isin(0, 1)).groupBy(F.col(id_column).alias("__id")).agg(
         F.min(label).cast("int").alias("label"), F.max(label).cast("int").alias("__most"))
-    chosen = bounded_sample(known.where("label = __most"), "label", "__id", limit).select("__id", "label")
+    chosen = few_rows(bounded_sample(known.where("label = __most"), "label", "__id", limit).select("__id", "label"))
     texts = as_bytes(docs, id_column, text_column)
     return texts.join(chosen, texts["doc_id"] == chosen["__id"]).select("doc_id", "text", "label")

@@ -37,7 +37,7 @@ def test_documents_come_back_from_their_sequences(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
     rng = random.Random(9)
-    marks = ["a", "Über", "can't", "  ", "\n", " ", "\x1c", "!?", "12", "　", "日本", "'s", "\t", "🙂", " "]
+    marks = ["a", "Über", "can't", "  ", "\n", " ", "\x1c", "!?", "12", "　", "日本", "'s", "\t", "🙂", " ", "<|endoftext|>"]
     texts = ["".join(rng.choices(marks, k=rng.randint(0, 60))) for _ in range(150)] + ["long text! " * 900, None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = pack_documents(docs, path, keep_ids=True).collect()
