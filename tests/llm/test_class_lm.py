@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from queuewise.llm.class_lm import exchange_clusters, score_texts
+from queuewise.llm.class_lm import CLASSES, best_classes, exchange_clusters, score_texts
 
 
 @pytest.mark.parametrize("common", [1000, 3])
@@ -46,6 +46,24 @@ def test_alternating_groups_become_classes():
     assert len(set(of[:4])) == len(set(of[4:8])) == 1 and len({of[0], of[4], of[8]}) == 3
 
 
+def test_a_rare_word_joins_the_class_that_raises_the_likelihood_most():
+    rng = np.random.default_rng(1)
+    joint = rng.integers(200, 9000, (CLASSES, CLASSES)).astype(float)
+    after, before = (rng.multinomial(6, np.ones(CLASSES) / CLASSES, 50).astype(float) for _ in range(2))
+
+    def likelihood(table):
+        return sum((sign * part * np.log(part)).sum() for sign, part in ((1, table), (-1, table.sum(axis=0)), (-1, table.sum(axis=1))))
+
+    for found, a, b in zip(best_classes(after, before, joint), after, before, strict=True):
+        gains = []
+        for k in range(CLASSES - 1):
+            moved = joint.copy()
+            moved[k] += a
+            moved[:, k] += b
+            gains.append(likelihood(moved))
+        assert gains[found] >= max(gains) - 0.05
+
+
 def test_odd_rows(spark, odd_docs):
     assert score_texts(odd_docs, F.lit(True)).count() == odd_docs.count()
     assert score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
