@@ -3,13 +3,16 @@
 A passage counts as an item's if a window of the document, as long as the item, has a similarity of `SIMILARITY` or more
 with it: the weighted Jaccard similarity of their five-word shingles, each weighted by how often it occurs.
 
-1. Windows are placed where a document and an item share a shingle; windows that share none have similarity 0.
+1. A window can only be that similar if enough of its shingles are the item's. Windows start where a shingle of the item
+   stands and enough others follow within its length; starting earlier cannot raise the similarity. Of equal windows of a
+   document only the first is kept.
 2. Each window and item gets a SimHash. Fingerprints within `RADIUS` bits of each other agree in at least one of
-   `RADIUS` + 1 blocks of bits, so a join on blocks finds them all.
-3. The exact similarity decides.
+   `RADIUS` + 1 blocks of bits, so a join on item and blocks finds them all.
+3. The exact similarity decides; of equal ones the first window counts.
 
 Everything is DataFrame expressions. Words are lower-cased runs of letters and digits. Items and documents under five
-words never match; neither do null or empty ones. Repeated rows of either table give their matches once.
+words never match; neither do null or empty ones, and empty tables give no rows. Repeated rows of either table give their
+matches once. Very long texts are searched whole; a task holds the shingles of one text.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuewise.llm.texts import read_table, row_key, stored
+from queuewise.llm.texts import few_rows, read_table, row_key, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -83,29 +86,41 @@ def passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", t
                         F.col(text_column).alias("text"))
     items = stored(benchmark.select("item_id", shingles(F.col("text")).alias("shingles")).distinct().where(F.size("shingles") > 0)
                    .select("item_id", F.size("shingles").alias("size"), "shingles", simhash(F.col("shingles")).alias("code")))
-    seeds = items.select("size", F.posexplode("shingles").alias("at", "shingle")).distinct()
+    seeds = items.select("item_id", "size", F.explode(F.array_distinct("shingles")).alias("shingle"))
     if seeds.count() <= BROADCAST_SHINGLES:
         seeds = F.broadcast(seeds)
     hashed = texts.select("key", shingles(F.col("text")).alias("shingles"))
     places = hashed.select("key", F.size("shingles").alias("length"), F.posexplode("shingles").alias("place", "shingle"))
-    # The item may begin before the document does, or end after it.
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("length") - F.col("size")))
-    windows = places.join(seeds, "shingle").groupBy("key").agg(
-        F.collect_set(F.struct("size", start.alias("start"))).alias("windows"))
-    near = texts.join(windows, "key").select("doc_id", "key", "windows", shingles(F.col("text")).alias("shingles"))
-    # Each window takes its shingles along before the windows of a document part.
-    cut = near.select("doc_id", "key", F.explode(_once(F.col("shingles"), lambda all_of_it: F.transform(
-        "windows", lambda w: F.struct(w["start"].alias("start"), w["size"].alias("size"),
-                                      F.slice(all_of_it, w["start"] + 1, w["size"]).alias("own"))))).alias("window"))
-    coded = stored(cut.select("doc_id", "key", "window.*").withColumn("code", simhash(F.col("own"))))
+    hits = places.join(seeds, "shingle").distinct().groupBy("key", "length", "item_id", "size").agg(
+        F.sort_array(F.collect_list("place")).alias("places"))
+    # Of a + b shingles, s * (a + b) / (1 + s) must be shared for a similarity of s.
+    least = F.ceil(similarity / (1 + similarity) * (F.col("size") + F.least("size", "length")) - 1e-6).cast("int")
+    last_start = F.greatest(F.lit(0), F.col("length") - F.col("size"))
+    dense = F.filter("places", lambda p, i: F.get("places", i + F.col("least") - 1) < p + F.col("size"))
+    windows = stored(hits.withColumn("least", least).where(F.size("places") >= F.col("least")).select(
+        "key", "item_id", "size", F.array_distinct(F.transform(dense, lambda p: F.least(p, last_start))).alias("starts"))
+        .where(F.size("starts") > 0))
+    near = texts.join(few_rows(windows.select("key").distinct()), "key", "left_semi").distinct().join(windows, "key")
+
+    def different(own: Column) -> Column:
+        """Where the first of each group of equal windows starts, and its shingles."""
+        coded = F.array_sort(F.transform("starts", lambda s: F.struct(F.xxhash64(F.slice(own, s + 1, F.col("size"))).alias("content"),
+                                                                      s.alias("start"))))
+        first = _once(coded, lambda all_of_them: F.filter(all_of_them, lambda w, i: (i == 0) | (
+            F.get(all_of_them, i - 1)["content"] != w["content"])))
+        return F.transform(first, lambda w: F.struct(w["start"].alias("start"), F.slice(own, w["start"] + 1, F.col("size")).alias("own")))
+
+    cut = near.withColumn("shingles", shingles(F.col("text"))).select(
+        "doc_id", "key", "item_id", "size", F.explode(_once(F.col("shingles"), different)).alias("window"))
+    coded = stored(cut.select("doc_id", "key", "item_id", "window.*").withColumn("code", simhash(F.col("own"))))
     ours = coded.select("*", F.explode(_blocks(F.col("code"), radius)).alias("part"))
-    theirs = items.select("item_id", "size", F.col("code").alias("item_code"), F.col("shingles").alias("item"),
+    theirs = items.select("item_id", F.col("code").alias("item_code"), F.col("shingles").alias("item"),
                           F.explode(_blocks(F.col("code"), radius)).alias("part"))
     differing = F.col("code").bitwiseXOR(F.col("item_code"))
     # A pair may agree in several blocks; the first of them keeps it.
     first = F.array_position(F.zip_with(_blocks(F.col("code"), radius), _blocks(F.col("item_code"), radius),
                                         lambda a, b: a["bits"] == b["bits"]), F.lit(True)) - 1
-    pairs = ours.join(theirs, ["size", "part"]).where(
+    pairs = ours.join(theirs, ["item_id", "part"]).where(
         (F.bit_count(differing) <= radius) & (first == F.col("part.block")))
     both = shared_weight(F.col("own"), F.col("item"))
     judged = pairs.select("doc_id", "key", "item_id", "start",

@@ -36,3 +36,11 @@ def test_odd_rows(spark, odd_docs):
     benchmark = odd_docs.selectExpr("doc_id as item_id", "text")
     assert {(r.doc_id, r.item_id) for r in passages(odd_docs, benchmark).collect()} == {(6, 6), (7, 7)}
     assert passages(odd_docs.limit(0), benchmark).count() == passages(odd_docs, benchmark.limit(0)).count() == 0
+
+
+def test_long_repetitive_text(spark):
+    words = 150_000
+    docs = spark.createDataFrame([(0, "again " * words), (1, "on and off " * (words // 3))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "again " * 400), (1, "on and off " * 100), (2, "on again off again")], "item_id long, text string")
+    found = passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found) == [(0, 0, 0, 1.0), (1, 1, 0, 1.0)]
