@@ -1,19 +1,21 @@
 """Substring deduplication: removes passages of `WINDOW` words or more that also occur elsewhere.
 
-The passages are the deep internal nodes of a suffix tree over the words of all documents: a node `WINDOW` words
-deep that at least two suffixes pass through. The tree is never built whole. A suffix belongs to the subtree of a
-prefix, here the `PREFIX`-word sequence with the smallest hash near its start, so equal windows always meet, and
-neighbouring suffixes mostly share a subtree:
-
-1. Count the prefixes of all documents. A prefix that occurs once leads to no repeat; its suffixes go no further.
-2. Pack the other prefixes into groups that fit a task's memory. Within a group, nodes are told apart by a 64-bit hash
-   of their path, and those with two or more suffixes give the repeats.
-3. A prefix too frequent for any group is extended to the whole window: its nodes are counted by a shuffle that
-   combines equal ones first, and joined back.
-
-Only words' hashes and places are shuffled for this, and the texts once. Windows are judged on the input, so both copies
-of a passage go. Null and empty texts have no words. Repeated rows repeat each other. An empty table gives an empty
-result.
+The passages are the deep internal nodes of a suffix tree over the words of all documents: nodes at least `WINDOW` words
+deep that two or more suffixes pass through. The tree is built in parts, by variable-length prefixes:
+
+1. A suffix's prefix ends with the `PREFIX`-word sequence of smallest hash among its first `WINDOW` words, its anchor.
+   Suffixes that share `WINDOW` words thus share their prefix, and neighbouring suffixes mostly share their anchor, so
+   their text is sent once for all of them.
+2. Count the anchors of all documents. One that occurs once leads to no repeat; its suffixes go no further.
+3. Pack the subtrees of the other anchors into groups that fit a task's memory. Each task sorts its suffixes, takes the
+   internal nodes from the lengths that neighbours in this order share, and returns the longest repeat at every place.
+4. Where an anchor is too frequent for any group, prefixes grow to the whole window: they are then nodes themselves,
+   whose leaves are counted by a shuffle that combines equal ones first.
+
+Subtrees compare the words themselves; hashes only choose their group, and stand for windows in step 4. Windows are judged
+on the input, so both copies of a passage go. Null and empty texts have no words. Repeated rows repeat each other. Texts
+may have any length: a subtree ends twice the window deep, and longer repeats come out as overlapping ones. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuewise.llm.texts import as_bytes, read_table, row_key, slices, written
+from queuewise.llm.texts import as_bytes, index_words, read_table, row_key, slices, written
 
 WINDOW = 35
 PREFIX = 8
-GROUP_PLACES = 100_000  # runs of suffixes that one task compares at a time
+GROUP_PLACES = 30_000  # places of anchors in one group of subtrees; each brings a run of up to `WINDOW` suffixes or so
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -106,42 +108,96 @@ def _runs(change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], len(change))[:len(starts)]
 
 
-_RUNS = pa.schema([("group", pa.int64()), ("key", pa.int64()), ("start", pa.int32()), ("nodes", pa.list_(pa.int64()))])
+_RUNS = pa.schema([("group", pa.int64()), ("key", pa.int64()), ("start", pa.int32()), ("words", pa.binary())])
+_NODES = pa.schema([("key", pa.int64()), ("first", pa.int32()), ("node", pa.int64())])
+
+
+def _runs_with(batch: pa.RecordBatch, window: int, prefix: int) -> Iterator[tuple]:
+    """(key, words, codes, anchors, starts, ends) of each text: its runs of suffixes with one of the wanted anchors."""
+    for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "anchors")), strict=True):
+        words = text.split()
+        codes = _word_codes(words)
+        _, own = _prefixes(codes, window, prefix)
+        starts, ends = _runs(np.concatenate([[True], own[1:] != own[:-1]]))
+        there = np.isin(own[starts], np.array(wanted, np.int64).view(np.uint64))
+        yield key, words, codes, own[starts[there]], starts[there], ends[there]
 
 
 def _suffix_runs(texts: DataFrame, window: int, prefix: int, groups: int) -> DataFrame:
-    """Runs of consecutive windows in one subtree: the group of the subtree, the place, and each window's node."""
+    """Runs of neighbouring suffixes with one anchor: their group, place, and words up to the end of the last window."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 200):
+            group, keys, places, texts = [], [], [], []
+            for key, words, _, anchors, starts, ends in _runs_with(batch, window, prefix):
+                group.append(anchors % np.uint64(groups))
+                keys += [key] * len(starts)
+                places.append(starts)
+                texts += [b" ".join(words[s:e]) for s, e in zip(starts.tolist(), (ends + window - 1).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(group).astype(np.int64)), pa.array(keys, pa.int64()),
+                                              pa.array(np.concatenate(places).astype(np.int32)), pa.array(texts, pa.binary())],
+                                             schema=_RUNS)
+
+    return texts.mapInArrow(cut, "group long, key long, start int, words binary")
+
+
+def _whole_windows(texts: DataFrame, window: int, prefix: int) -> DataFrame:
+    """The place and node of each suffix with one of the wanted anchors, where prefixes have grown to the whole window."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
             parts = []
-            for key, text, wanted in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "prefixes")), strict=True):
-                codes = _word_codes(text.split())
-                _, own = _prefixes(codes, window, prefix)
-                starts, ends = _runs(np.concatenate([[True], own[1:] != own[:-1]]))
-                there = np.isin(own[starts], np.array(wanted, np.int64).view(np.uint64))
-                starts, ends = starts[there], ends[there]
-                inside = np.zeros(len(own) + 1, np.int64)
+            for key, _, codes, _, starts, ends in _runs_with(batch, window, prefix):
+                inside = np.zeros(len(codes) + 1, np.int64)
                 np.add.at(inside, starts, 1)
                 np.add.at(inside, ends, -1)
-                nodes = sequence_hashes(codes, window)[np.cumsum(inside[:-1]) > 0]
-                parts.append((own[starts] % np.uint64(groups), np.full(len(starts), key), starts, ends - starts, nodes))
-            group, keys, starts, sizes, nodes = map(np.concatenate, zip(*parts, strict=True))
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                             pa.array(nodes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(group.astype(np.int64)), pa.array(keys.astype(np.int64)),
-                                              pa.array(starts.astype(np.int32)), lists], schema=_RUNS)
+                first = np.flatnonzero(np.cumsum(inside))
+                parts.append((np.full(len(first), key), first.astype(np.int32),
+                              sequence_hashes(codes, window)[first].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], schema=_NODES)
+
+    return texts.mapInArrow(cut, "key long, first int, node long")
 
-    return texts.mapInArrow(cut, "group long, key long, start int, nodes array<long>")
 
+def longest_repeats(text: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix of `text` the depth of its deepest internal node in the suffix tree of all of them.
 
-def _spans(keys: np.ndarray, places: np.ndarray, window: int) -> pa.Table:
-    """Repeated windows, in order of key and place, as spans of words."""
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (places[1:] != places[:-1] + 1)
-    starts, ends = _runs(new)
-    return pa.table({"key": keys[starts], "first": places[starts].astype(np.int32),
-                     "end": (places[ends - 1] + window).astype(np.int32)})
+    Suffixes are sorted by their first 1, 2, 4 ... words until `depth` is reached; nodes may lie up to twice as deep. The
+    last number of `text` must occur nowhere else in it.
+    """
+    ranks = [np.unique(text, return_inverse=True)[1]]
+    while (size := 1 << (len(ranks) - 1)) < depth:
+        after = np.zeros_like(ranks[-1])
+        after[:-size] = ranks[-1][size:]
+        ranks.append(np.unique(ranks[-1] * (len(text) + 1) + after, return_inverse=True)[1])
+    order = np.argsort(ranks[-1], kind="stable")
+    one, other = order[:-1], order[1:]
+    shared = np.zeros(len(one), np.int64)
+    for level in reversed(range(len(ranks))):
+        shared += (ranks[level][one + shared] == ranks[level][other + shared]).astype(np.int64) << level
+    deepest = np.zeros(len(text), np.int64)
+    deepest[one] = shared
+    deepest[other] = np.maximum(deepest[other], shared)
+    return deepest
+
+
+def _subtree_repeats(runs: pa.Table, window: int) -> pa.Table:
+    """(key, first, end): the words of a group's runs that lie in repeats of `window` words or more."""
+    runs = runs.combine_chunks()
+    _, places, bounds = index_words([text.split() for text in runs.column("words").to_pylist()])
+    count = len(bounds) - 1
+    # Every run ends with a number of its own, so no repeat reaches past it.
+    text = np.insert(places + count, bounds[1:], np.arange(count))
+    deepest = longest_repeats(text, window)
+    first = np.flatnonzero(deepest >= window)
+    end = np.maximum.accumulate(first + deepest[first])
+    starts, ends = _runs(np.concatenate([[True], first[1:] > end[:-1]])[:len(first)])
+    first, end = first[starts], end[ends - 1]
+    offsets = bounds[:-1] + np.arange(count)
+    run = np.searchsorted(offsets, first, "right") - 1
+    shift = runs.column("start").to_numpy()[run] - offsets[run]
+    return pa.table({"key": runs.column("key").to_numpy()[run], "first": (first + shift).astype(np.int32),
+                     "end": (end + shift).astype(np.int32)})
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW, prefix: int = PREFIX,
@@ -151,34 +207,21 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, prefix: int = PREFIX,
     shared = places.groupBy("prefix").agg(F.sum("n").alias("n"), F.count("*").alias("keys")).where("n > 1")
     sizes = shared.agg(F.sum("n"), F.max("n")).first()
     groups = max(1, -(-(sizes[0] or 0) // group_places))
-    return_type = "key long, first int, end int"
-
-    def runs_of(chosen: DataFrame) -> DataFrame:
-        wanted = places.join(chosen.select("prefix"), "prefix").groupBy("key").agg(F.collect_list("prefix").alias("prefixes"))
-        return _suffix_runs(texts.join(wanted, "key").select("key", "text", "prefixes"), window, prefix, groups)
-
-    def compared(part: pa.Table) -> pa.Table:
-        part = part.combine_chunks()
-        nodes = part.column("nodes").combine_chunks()
-        values = nodes.flatten().to_numpy()
-        size = np.diff(nodes.offsets.to_numpy())
-        first = np.repeat(part.column("start").to_numpy() - np.cumsum(size) + size, size)
-        keys, at = np.repeat(part.column("key").to_numpy(), size), first + np.arange(len(values))
-        order = np.argsort(values, kind="stable")
-        same = values[order][1:] == values[order][:-1]
-        repeated = np.zeros(len(values), bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        return _spans(keys[repeated], at[repeated], window)
+
+    def with_anchors(chosen: DataFrame) -> DataFrame:
+        wanted = places.join(chosen.select("prefix"), "prefix").groupBy("key").agg(F.collect_list("prefix").alias("anchors"))
+        return texts.join(wanted, "key").select("key", "text", "anchors")
+
+    def in_groups(chosen: DataFrame) -> DataFrame:
+        return _suffix_runs(with_anchors(chosen), window, prefix, groups).groupBy("group").applyInArrow(
+            lambda runs: _subtree_repeats(runs, window), "key long, first int, end int")
 
     if (sizes[1] or 0) <= group_places:
-        return runs_of(shared).groupBy("group").applyInArrow(compared, return_type)
-    usual = runs_of(shared.where(F.col("n") <= group_places)).groupBy("group").applyInArrow(compared, return_type)
-    frequent = runs_of(shared.where(F.col("n") > group_places)).select(
-        "key", "start", F.posexplode("nodes").alias("at", "node"))
-    repeated = frequent.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-    extended = frequent.join(repeated, "node").select(
-        "key", (F.col("start") + F.col("at")).alias("first"), (F.col("start") + F.col("at") + window).alias("end"))
-    return usual.unionByName(extended)
+        return in_groups(shared)
+    nodes = _whole_windows(with_anchors(shared.where(F.col("n") > group_places)), window, prefix)
+    repeated = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    grown = nodes.join(repeated, "node").select("key", "first", (F.col("first") + window).alias("end"))
+    return in_groups(shared.where(F.col("n") <= group_places)).unionByName(grown)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW,

@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from queuewise.llm.repeats import remove_repeats
+from queuewise.llm.repeats import longest_repeats, remove_repeats
 
 
 def plain(texts, window):
@@ -36,3 +37,17 @@ def test_layout_and_other_columns_stay(spark, odd_docs):
     by_id = {r.doc_id: r for r in found}
     assert by_id[2].text == "  \n\t " and by_id[7].n_removed == 3000 and by_id[7].text == ""
     assert remove_repeats(odd_docs.limit(0)).count() == 0
+
+
+def test_deepest_nodes_match_a_comparison_of_all_suffixes():
+    rng = random.Random(3)
+    for _ in range(50):
+        text = [*rng.choices(range(1, 4), k=rng.randrange(40)), 0]
+
+        def shared(a, b):
+            return next(k for k in range(len(text)) if text[a + k] != text[b + k])
+
+        longest = [max((shared(a, b) for b in range(len(text)) if b != a), default=0) for a in range(len(text))]
+        found = longest_repeats(np.array(text), 5).tolist()
+        # Below the depth asked for, the order of suffixes is complete, so lengths are exact; deeper ones may fall short.
+        assert all(f == w if w < 8 else 8 <= f <= w for f, w in zip(found, longest, strict=True))
