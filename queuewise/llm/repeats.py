@@ -165,12 +165,15 @@ def longest_repeats(text: np.ndarray, depth: int) -> np.ndarray:
     Suffixes are sorted by their first 1, 2, 4 ... words until `depth` is reached; nodes may lie up to twice as deep. The
     last number of `text` must occur nowhere else in it.
     """
-    ranks = [np.unique(text, return_inverse=True)[1]]
+    ranks, order = [text], np.argsort(text)
     while (size := 1 << (len(ranks) - 1)) < depth:
-        after = np.zeros_like(ranks[-1])
-        after[:-size] = ranks[-1][size:]
-        ranks.append(np.unique(ranks[-1] * (len(text) + 1) + after, return_inverse=True)[1])
-    order = np.argsort(ranks[-1], kind="stable")
+        pairs = ranks[-1] * (int(ranks[-1].max()) + 1)
+        pairs[:-size] += ranks[-1][size:]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        rank = np.zeros(len(text), np.int64)
+        rank[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1])
+        ranks.append(rank)
     one, other = order[:-1], order[1:]
     shared = np.zeros(len(one), np.int64)
     for level in reversed(range(len(ranks))):
