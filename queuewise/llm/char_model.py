@@ -58,6 +58,16 @@ class KneserNey:
             # One level down, an n-gram counts once for every different byte that stood before it.
             keys, counts = np.unique(keys & np.uint64((1 << 8 * (length - 1)) - 1), return_counts=True)
 
+    @classmethod
+    def from_shares(cls, shares: list[tuple[np.ndarray, np.ndarray]]) -> KneserNey:
+        """A model from its n-grams of each length, longest first, in order and with their discounted shares."""
+        model = cls.__new__(cls)
+        model.order, model.levels = len(shares), []
+        for keys, share in shares:
+            contexts, of = np.unique(keys >> np.uint64(8), return_inverse=True)
+            model.levels.append((keys, share, contexts, 1 - np.bincount(of, share)))
+        return model
+
     def log10(self, ngrams: np.ndarray) -> np.ndarray:
         found, weight = np.zeros(len(ngrams)), np.ones(len(ngrams))
         for length, (keys, share, contexts, rest) in zip(range(self.order, 0, -1), self.levels, strict=True):

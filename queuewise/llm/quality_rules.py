@@ -1,6 +1,7 @@
-"""Quality rules: plain text statistics, and perplexity bands under a character model of the whole corpus.
+"""Quality rules: plain text statistics, and perplexity bands under a language model of the whole corpus.
 
-For each language a modified Kneser-Ney model is fitted on the counts of all documents. A document whose mean
+For each language a modified Kneser-Ney model (see `text_model`) is fitted on the counts of all documents. It reads across
+words, so it also judges their order. A document whose mean
 log-probability a byte lies too far from its language's median, on either side, is rejected: very improbable text is
 noise, very probable text is filler. Each side of a band is `BAND` times the median distance of the language's documents
 on that side, so the bands are as narrow or wide as the corpus itself.
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuewise.llm.char_model import WordScorer, fit_models, word_ngrams
-from queuewise.llm.texts import as_bytes, index_words, read_table, slices, stored, sum_by
+from queuewise.llm.char_model import KneserNey, word_ngrams
+from queuewise.llm.text_model import TextScorer, fit_text_models
+from queuewise.llm.texts import as_bytes, index_words, read_table, slices, stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -69,28 +71,33 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
 
-def text_statistics(texts: DataFrame, scorer: WordScorer | None, languages: list[str]) -> DataFrame:
+def text_statistics(texts: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
     """Counts of each document and its mean log10 probability a byte (`fluency`, null without words)."""
-    shared = texts.sparkSession.sparkContext.broadcast((scorer, {lang: k for k, lang in enumerate(languages)}))
+    shared = texts.sparkSession.sparkContext.broadcast(models)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, column = shared.value
+        scorers: dict[str, TextScorer] = {}
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             words = [t.split() for t in texts]
-            distinct, places, bounds = index_words(words)
-            langs = np.array([column[x] for x in batch.column("lang").to_pylist()])
-            of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            logs = sum_by(model.words(distinct)[places, langs[of]], bounds)
+            langs = np.array(batch.column("lang").to_pylist())
+            logs = np.zeros(len(texts))
+            for lang in np.intersect1d(langs, list(shared.value)):
+                if lang not in scorers:
+                    scorers[lang] = TextScorer(shared.value[lang])
+                own = np.flatnonzero(langs == lang)
+                logs[own] = scorers[lang].texts([words[k] for k in own])
+            n_words = np.fromiter(map(len, words), np.int64, len(words))
             size = np.array([len(t.translate(None, _SPACE)) for t in texts])
             columns = {
                 "doc_id": batch.column("doc_id"), "lang": batch.column("lang"),
-                "n_words": np.diff(bounds),
+                "n_words": n_words,
                 "word_chars": [len(t.translate(None, _SPACE + _CONTINUATION)) for t in texts],
                 "n_symbols": [len(t) - len(t.translate(None, SYMBOLS)) for t in texts],
                 "n_dup_lines": list(map(_duplicate_lines, texts)),
                 "n_repeat_words": list(map(repeated_window_words, words)),
-                "fluency": pa.array(logs / np.maximum(1, size + np.diff(bounds)), mask=size == 0),
+                # Rounded, so that equal texts get equal values wherever they stand in a batch.
+                "fluency": pa.array(np.round(logs / np.maximum(1, size + n_words), 9), mask=size == 0),
             }
             yield pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v, pa.int64())
                                               for k, v in columns.items()})
@@ -104,12 +111,7 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   lang_column: str = "lang") -> DataFrame:
     """Statistics, perplexity and verdict (`kept`) of every document."""
     texts = as_bytes(docs, id_column, text_column, lang=F.coalesce(F.col(lang_column), F.lit("")))
-    models = fit_models(count_ngrams(texts))
-    known = [r[0] for r in texts.select("lang").distinct().collect()]
-    # A language whose documents are all empty has no model; any other serves, as nothing is scored with it.
-    scorer = WordScorer(list(models.values())) if models else None
-    columns = list(models) + [x for x in known if x not in models]
-    measured = stored(text_statistics(texts, scorer, columns)) if models else text_statistics(texts, _NoModel(), known)
+    measured = stored(text_statistics(texts, fit_text_models(texts)))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     judged = measured.withColumn("base_failed", failed)
@@ -129,13 +131,6 @@ def quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.pow(F.lit(10.0), -F.col("fluency")).alias("perplexity"))
 
 
-class _NoModel:
-    """Stands in where no document has a word."""
-
-    def words(self, words: list[bytes]) -> np.ndarray:
-        return np.zeros((len(words), 1))
-
-
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The quality rules over the whole documents table."""
     return quality_rules(read_table(spark, folder, "documents"))

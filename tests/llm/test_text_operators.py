@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from queuewise.llm.char_model import KneserNey, word_ngrams
 from queuewise.llm.language_id import identify_language
 from queuewise.llm.licenses import TEMPLATES, TokenAutomaton, scan_licenses, words_of
 from queuewise.llm.quality_rules import quality_rules, repeated_window_words
+from queuewise.llm.text_model import count_text_ngrams, fit_text_models, text_ngrams
 from queuewise.llm.texts import bucket_of
 
 
@@ -91,10 +93,47 @@ def test_perplexity_bands_follow_the_spread_of_the_corpus(spark):
     assert not found[200].base_failed and not found[200].kept
 
 
+def test_perplexity_judges_the_order_of_words(spark):
+    rng = random.Random(6)
+
+    def sentences():  # made-up prose in which words of two kinds take turns
+        return ["".join(rng.choices(["ta", "re", "mi", "lo"], k=3)) if k % 2 else "".join(rng.choices(["ku", "so", "vi", "esh"], k=3))
+                for k in range(300)]
+
+    rows = [(k, " ".join(sentences()), "en") for k in range(60)]
+    rows += [(100 + k, " ".join(rng.sample(words, len(words))), "en") for k, words in enumerate([sentences(), sentences()])]
+    found = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert all(found[k].kept for k in range(60)) and not found[100].kept and not found[101].kept
+
+
+def test_ngrams_run_across_words_but_not_across_texts():
+    texts = [b"ab c", b"", b"d", b" \n", b"e  f\ng"]
+    ngrams, bounds = text_ngrams([t.split() for t in texts], 4)
+    found = [[int(n).to_bytes(4, "big") for n in ngrams[a:b]] for a, b in zip(bounds, bounds[1:])]
+    lines = [b"   " + b"".join(w + b" " for w in t.split()) for t in texts]
+    assert found == [[line[k:k + 4] for k in range(len(line) - 3)] for line in lines]
+
+
+def test_text_model_matches_plain_counts_and_sums_to_one(spark):
+    texts = [b"abba ab", b"abab cab", b"b ab ab ab", b"", b"abba ab"]
+    often = Counter(g for t in texts for g in {(b"  " + t + b" ")[k:k + 3] for k in range(len(t) + 1) if t})
+    docs = spark.createDataFrame([("en", bytearray(t)) for t in texts], "lang string, text binary")
+    counted = {r.ngram.to_bytes(3, "big"): r.n for r in count_text_ngrams(docs, 3).collect()}
+    assert counted == often
+    for rare in (0.0, 0.1):
+        model = fit_text_models(docs, 3, rare)["en"]
+        for context in (b"ab", b"  ", b"zz"):
+            after = np.array([int.from_bytes(context + bytes([k]), "big") for k in range(256)], np.uint64)
+            assert (10 ** model.log10(after)).sum() == pytest.approx(1)
+    plain = KneserNey(np.array([int.from_bytes(g, "big") for g in often], np.uint64), np.array(list(often.values())), 3)
+    every = np.array([int.from_bytes(g, "big") for g in often] + [0x7A7A7A], np.uint64)
+    assert fit_text_models(docs, 3, 0.0)["en"].log10(every) == pytest.approx(plain.log10(every))
+
+
 def test_probabilities_after_a_context_sum_to_one():
     ngrams, _ = word_ngrams([b"abba", b"abab", b"cab", b"b"])
     counts = Counter(ngrams.tolist())
-    import numpy as np
     model = KneserNey(np.array(list(counts), np.uint64), np.array(list(counts.values())))
     for context in (b"  a", b"cab", b"zzz"):
         after = np.array([int.from_bytes(context + bytes([k]), "big") for k in range(256)], np.uint64)
