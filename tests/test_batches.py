@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from queuewise.operators.batches import FeatureSet, batch_terms
+from queuewise.operators.batches import FeatureSet, batch_terms, document_weights
+from queuewise.operators.features import tfidf
 from queuewise.plans import engine
 from queuewise.plans.engine import RoutingConfig, fit_and_score
 from queuewise.sources.tickets import TAG_COLUMNS
@@ -50,3 +51,15 @@ def test_no_row_is_made_for_each_term_of_a_ticket(spark, monkeypatch):
     for ticket, (label, prediction, *probabilities) in capped.items():
         assert [label, prediction] == joined[ticket][:2] and prediction == label
         assert probabilities == pytest.approx(joined[ticket][2:])
+
+
+def test_document_weights_match_the_joined_ones(spark):
+    tokens = spark.createDataFrame([(i, f and " ".join(sum(f, [])), f and [len(part) for part in f]) for i, f in enumerate(FIELDS)],
+                                   "ticket_id long, tokens string, sizes array<int>")
+    vocab = spark.createDataFrame([("red fox", 1.5), ("fox", 1.0), ("a1", 2.0)], "term string, idf double")
+    terms = spark.createDataFrame([(0, "fox", 3), (0, "red fox", 3), (0, "a1", 1), (0, "red", 3), (2, "fox", 1)], "ticket_id long, term string, tf long")
+    want = {(r.ticket_id, r.term): r.weight for r in tfidf(terms, vocab).collect()}
+    rows = document_weights(tokens, FeatureSet("subject_body_tags", 1, 2), vocab).collect()
+    assert [r.ticket_id for r in rows] == [0, 1, 2, 3]
+    got = {(r.ticket_id, ["a1", "fox", "red fox"][p]): w for r in rows for p, w in zip(r.places, r.weights)}
+    assert got == pytest.approx(want)
