@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from queuewise.operators.batches import FeatureSet, batch_terms, document_weights
-from queuewise.operators.features import tfidf
+from queuewise.operators.batches import FeatureSet, batch_terms, document_weights, text_statistics
+from queuewise.operators.features import document_frequencies, term_counts, tfidf
 from queuewise.plans import engine
 from queuewise.plans.engine import RoutingConfig, fit_and_score
 from queuewise.sources.tickets import TAG_COLUMNS
@@ -63,3 +63,9 @@ def test_document_weights_match_the_joined_ones(spark):
     assert [r.ticket_id for r in rows] == [0, 1, 2, 3]
     got = {(r.ticket_id, ["a1", "fox", "red fox"][p]): w for r in rows for p, w in zip(r.places, r.weights)}
     assert got == pytest.approx(want)
+
+
+def test_text_statistics_match_grouped_counts(spark):
+    texts = spark.createDataFrame([(1, "Red fox, the red fox"), (2, None), (3, "fox"), (4, "")], "ticket_id long, text string")
+    want = document_frequencies(term_counts(texts, "text"))
+    assert sorted(text_statistics(texts).collect()) == sorted(want.collect())
