@@ -5,10 +5,12 @@ import shutil
 import pytest
 
 from queuewise.plans.evaluation_log import error_examples, export_results_csv
-from queuewise.sources.tickets import load_table
+from queuewise.plans.routing import predict_queue
+from queuewise.sources.tickets import load_table, load_tickets
 from queuewise.streaming.intake import start_intake, stream_ticket_intake
 from queuewise.streaming.common import run_until_caught_up
 from queuewise.streaming.monitoring import stream_rolling_accuracy
+from queuewise.streaming.routing_stream import StoredRouter, fit_router
 from queuewise.streaming.volume import stream_queue_hourly_volume
 
 
@@ -44,3 +46,13 @@ def test_error_examples_keep_empty_subjects(spark, tiny_dir, tmp_path):
     for job in (error_examples, export_results_csv):
         rows = job(spark, str(tmp_path)).collect()
         assert rows and {r.subject for r in rows} == {""}
+
+
+def test_stored_router_decides_like_its_fit_without_a_row_for_each_term(spark, tiny_dir, tmp_path):
+    tickets = load_tickets(spark, tiny_dir)
+    fit_router(spark, tickets, f"{tmp_path}/model")
+    routed = StoredRouter(spark, f"{tmp_path}/model").route(tickets)
+    assert "Generate" not in routed._jdf.queryExecution().toString()
+    found = {r.ticket_id: r.predicted_queue for r in routed.collect()}
+    want = {r.ticket_id: r.predicted_queue for r in predict_queue(spark, tiny_dir).collect()}
+    assert len(found) == tickets.select("ticket_id").distinct().count() and want.items() <= found.items()
