@@ -15,7 +15,7 @@ from queuewise.operators.metrics import run_metrics
 from queuewise.operators.sampling import FRACTIONS, SEEDS, split_quotas, stratified_sample, stratified_split
 from queuewise.plans.engine import (SUBJECT_BODY, FitResult, RoutingConfig, config_named, fit_and_score,
                                     members_from_split)
-from queuewise.session import materialize
+from queuewise.session import materialize, written_table
 
 RUNS_SCHEMA = StructType([
     StructField("method", StringType(), True), StructField("seed", IntegerType(), True),
@@ -51,7 +51,7 @@ class GridStudy:
         """The tokens that the configurations read, kept for further fits."""
         key = (frozenset(c.feature_mode for c in configs if not c.is_dummy), frozenset(stop_words))
         if key not in self._tokens:
-            self._tokens[key] = materialize(token_texts(self.labelled, *key), durable=False)
+            self._tokens[key] = written_table(token_texts(self.labelled, *key), "tokens")
         return self._tokens[key]
 
     def fit(self, configs: Sequence[RoutingConfig], seeds: Sequence[int] | None = None,

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from queuewise.operators.batches import FeatureSet, batch_terms, document_weights, text_statistics
+from queuewise.operators.batches import FeatureSet, _members, batch_terms, document_weights, text_statistics
 from queuewise.operators.features import document_frequencies, term_counts, tfidf
 from queuewise.plans import engine
 from queuewise.plans.engine import RoutingConfig, fit_and_score
@@ -69,3 +69,9 @@ def test_text_statistics_match_grouped_counts(spark):
     texts = spark.createDataFrame([(1, "Red fox, the red fox"), (2, None), (3, "fox"), (4, "")], "ticket_id long, text string")
     want = document_frequencies(term_counts(texts, "text"))
     assert sorted(text_statistics(texts).collect()) == sorted(want.collect())
+
+
+def test_only_documents_of_a_side_reach_the_tasks(spark):
+    cases = spark.createDataFrame([(1, [None, 0], [None, None]), (2, [None, None], [-1, None]), (3, [None, None], [None, None])],
+                                  "ticket_id long, trains array<int>, tests array<int>")
+    assert [[r.ticket_id for r in _members(cases, side).collect()] for side in ("trains", "tests")] == [[1], [2]]
