@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from queuewise.llm.char_model import KneserNey, word_ngrams
 from queuewise.llm.language_id import identify_language
 from queuewise.llm.licenses import TEMPLATES, TokenAutomaton, scan_licenses, words_of
-from queuewise.llm.quality_rules import quality_rules, repeated_window_words
+from queuewise.llm.quality_rules import quality_rules, repeated_window_words, text_statistics
 from queuewise.llm.text_model import count_text_ngrams, fit_text_models, text_ngrams
-from queuewise.llm.texts import bucket_of
+from queuewise.llm.texts import as_bytes, bucket_of
 
 
 def accepts(template, text):
@@ -131,6 +131,18 @@ def test_text_model_matches_plain_counts_and_sums_to_one(spark):
     assert fit_text_models(docs, 3, 0.0)["en"].log10(every) == pytest.approx(plain.log10(every))
 
 
+def test_rare_ngrams_keep_their_exact_probabilities(spark):
+    texts = {1: "abba ab", 2: "abab cab", 3: "b ab ab ab xyz xyz", 4: "", 5: "abba ab"}
+    docs = as_bytes(spark.createDataFrame([*texts.items()], "doc_id long, text string"), lang=F.lit("en"))
+    ngrams = {k: text_ngrams([t.encode().split()])[0] for k, t in texts.items()}
+    often = Counter(g for found in ngrams.values() for g in set(found.tolist()))
+    plain = KneserNey(np.array(list(often), np.uint64), np.array(list(often.values())))
+    for rare in (0.0, 0.05, 1.0):  # all n-grams are frequent, some, none
+        for r in text_statistics(docs, rare).collect():
+            found = ngrams[r.doc_id].astype(np.uint64)
+            assert r.fluency == (pytest.approx(plain.log10(found).mean(), abs=1e-8) if len(found) else None)
+
+
 def test_probabilities_after_a_context_sum_to_one():
     ngrams, _ = word_ngrams([b"abba", b"abab", b"cab", b"b"])
     counts = Counter(ngrams.tolist())
