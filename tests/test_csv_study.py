@@ -5,6 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from queuewise.functions.text import STOP_WORDS
+from queuewise.plans import engine
+from queuewise.plans.engine import RoutingConfig
+from queuewise.plans.experiments import GridStudy, learning_curve_runs
 from queuewise.plans.study import study_from_csv
 from queuewise.sources.files import write_csv
 from queuewise.sources.tickets import with_content_ids
@@ -42,3 +46,18 @@ def test_study_from_csv(spark):
     assert all(r["accuracy"] == (1.0 if r["method"] == "Subject + Body" else 0.5) for r in runs)
     assert set(os.listdir(f"{folder}/out")) == {"tickets", "manifest", "runs", "summary", "box_stats", "diagnostics",
                                                 "learning_curve", "learning_curve_band"}
+
+
+def test_learning_curve_reads_the_tokens_of_its_study(spark, monkeypatch):
+    # Made-up tickets.
+    tickets = spark.range(60).select(
+        F.col("id").alias("ticket_id"), F.lit("en").alias("language"), F.lit("normal").alias("priority"),
+        F.when(F.col("id") % 2 == 0, "invoice refund").otherwise("server crash").alias("subject"),
+        F.concat(F.lit("text "), (F.col("id") % 7).cast("string"), F.lit("x")).alias("body"),
+        F.when(F.col("id") % 3 == 0, "billing").otherwise("tech").alias("queue"),
+        *[F.lit(None).cast("string").alias(f"tag_{i}") for i in range(1, 9)])
+    want = sorted(learning_curve_runs(spark, tickets, seeds=[42], fractions=[0.5, 1.0]).collect())
+    study = GridStudy(spark, tickets, seeds=[42, 43])
+    study.tokens([RoutingConfig("all", "subject_body_tags")], STOP_WORDS)
+    monkeypatch.setattr(engine, "token_texts", None)
+    assert sorted(learning_curve_runs(spark, tickets, seeds=[42], fractions=[0.5, 1.0], study=study).collect()) == want
