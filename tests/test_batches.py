@@ -6,7 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from queuewise.operators.batches import FeatureSet, _members, batch_terms, document_weights, text_statistics
+from queuewise.functions.text import STOP_WORDS
+from queuewise.operators.batches import (FIELDS as TEXT_FIELDS, FeatureSet, _members, batch_terms, document_weights, text_statistics,
+                                         token_texts)
+from queuewise.operators.cleaning import FIELD_TOKENS, with_field_tokens
 from queuewise.operators.features import document_frequencies, term_counts, tfidf
 from queuewise.plans import engine
 from queuewise.plans.engine import RoutingConfig, fit_and_score
@@ -75,3 +78,17 @@ def test_only_documents_of_a_side_reach_the_tasks(spark):
     cases = spark.createDataFrame([(1, [None, 0], [None, None]), (2, [None, None], [-1, None]), (3, [None, None], [None, None])],
                                   "ticket_id long, trains array<int>, tests array<int>")
     assert [[r.ticket_id for r in _members(cases, side).collect()] for side in ("trains", "tests")] == [[1], [2]]
+
+
+def test_texts_are_split_in_tasks_as_by_the_tokenize_expression(spark, monkeypatch):
+    # Made-up texts with odd spaces, joined words, accents, a final sigma, characters beyond 16 bits and missing values.
+    texts = ["", None, "NaN", "  The  server-room\tis DOWN,down. a b_1 x\u00a0yy\u2003zz ", "\u0130stanbul \u039f\u0394\u039f\u03a3 gr\u00f6\u00dfe e\u0301te\u0301",
+             "\u2167\u00bd \U0001d7d8\U0001d7d9 \U00020000\U00020001 \u0e01\u0e33 \U0001f600ok", "and the of", "one\x1ctwo\x85three\nfour"]
+    rows = [(i, texts[i], texts[-i], texts[(i + 3) % 8]) for i in range(8)]
+    docs = spark.createDataFrame(rows, "ticket_id long, subject string, body string, tag_1 string").select(
+        "*", *[F.lit("tag").alias(c) for c in TAG_COLUMNS[1:]])
+    want = {r.ticket_id: [r[FIELD_TOKENS[f]] for f in TEXT_FIELDS] for r in with_field_tokens(docs, ["subject_body_tags"], STOP_WORDS).collect()}
+    # The expression that looks for each word in the JVM is not needed.
+    monkeypatch.setattr("queuewise.operators.cleaning.tokenize", None)
+    got = {r.ticket_id: (r.tokens, r.sizes) for r in token_texts(docs, ["subject_body_tags"], STOP_WORDS).collect()}
+    assert got == {i: (" ".join(sum(fields, [])), [len(f) for f in fields]) for i, fields in want.items()}
