@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from queuewise.functions.text import STOP_WORDS
+from queuewise.operators import batches
 from queuewise.operators.batches import (FIELDS as TEXT_FIELDS, FeatureSet, _members, batch_terms, document_weights, text_statistics,
                                          token_texts)
 from queuewise.operators.cleaning import FIELD_TOKENS, with_field_tokens
@@ -92,3 +94,13 @@ def test_texts_are_split_in_tasks_as_by_the_tokenize_expression(spark, monkeypat
     monkeypatch.setattr("queuewise.operators.cleaning.tokenize", None)
     got = {r.ticket_id: (r.tokens, r.sizes) for r in token_texts(docs, ["subject_body_tags"], STOP_WORDS).collect()}
     assert got == {i: (" ".join(sum(fields, [])), [len(f) for f in fields]) for i, fields in want.items()}
+
+
+def test_each_distinct_word_is_looked_up_once(monkeypatch):
+    terms = pa.array(["fox", "red"])
+    vocabulary = batches.Vocabulary(terms, [], *batches._beginnings(terms))
+    looked_up, places_in = [], batches._places_in
+    monkeypatch.setattr(batches, "_places_in", lambda values, of: looked_up.append(len(values)) or places_in(values, of))
+    doc, term, used_by = batches._known_grams(pa.array(["red owl fox " * 50 + "red"]), pa.array([[151, 0, 0]]), [FeatureSet("subject", 1, 1)], vocabulary)
+    assert np.bincount(term).tolist() == [50, 51] and not doc.any() and (used_by == 1).all()
+    assert max(looked_up) == 3
