@@ -15,6 +15,7 @@ from queuewise.operators.cleaning import FIELD_TOKENS, with_field_tokens
 from queuewise.operators.features import document_frequencies, term_counts, tfidf
 from queuewise.plans import engine
 from queuewise.plans.engine import RoutingConfig, fit_and_score
+from queuewise.session import written_table
 from queuewise.sources.tickets import TAG_COLUMNS
 
 FIELDS = [(["red", "fox"], ["red", "fox", "red", "fox"], ["a1"]), ([], [], []), (["fox"], [], ["red", "red"]), None]
@@ -104,3 +105,10 @@ def test_each_distinct_word_is_looked_up_once(monkeypatch):
     doc, term, used_by = batches._known_grams(pa.array(["red owl fox " * 50 + "red"]), pa.array([[151, 0, 0]]), [FeatureSet("subject", 1, 1)], vocabulary)
     assert np.bincount(term).tolist() == [50, 51] and not doc.any() and (used_by == 1).all()
     assert max(looked_up) == 3
+
+
+def test_stored_tables_are_read_in_more_parts_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored = written_table(spark.range(1000).repartition(4 * cores), "numbers")
+    assert sorted(r.id for r in stored.collect()) == list(range(1000))
+    assert stored.rdd.getNumPartitions() >= 2 * cores
